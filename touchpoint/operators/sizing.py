@@ -1,0 +1,22 @@
+"""Size-checked broadcast: ship a join side to every task only when it is proven small."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound for a broadcast side.  A dimension projected to a key and a few
+# columns stays well under a hundred bytes a row, so this keeps broadcasts
+# to tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows per partition, so it stays
+    cheap even when the table turns out to be large; beyond the bound the
+    side is left to the optimizer, which shuffles both sides (and adaptive
+    execution may still broadcast at run time from measured sizes).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
