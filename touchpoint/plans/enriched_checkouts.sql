@@ -2,7 +2,7 @@
 -- Shared prefix of the attribution reference queries (see sqlref.py).
 enriched AS (
     SELECT c.*, u.gender, p.category, p.price, p.commission_rate
-    FROM checkouts c
+    FROM {checkouts} c
     JOIN users u ON c.user_id = u.user_id
     JOIN products p ON c.product_id = p.product_id
 ),
@@ -15,7 +15,7 @@ credited AS (
            row_number() OVER (PARTITION BY f.checkout_id
                               ORDER BY cl.click_timestamp NULLS LAST, cl.click_id NULLS LAST, cl.source) AS rn
     FROM firsts f
-    LEFT JOIN ad_clicks cl
+    LEFT JOIN {clicks} cl
       ON cl.user_id = f.user_id
      AND f.checkout_timestamp BETWEEN cl.click_timestamp AND cl.click_timestamp + INTERVAL {lookback}
 ),

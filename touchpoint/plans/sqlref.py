@@ -16,31 +16,44 @@ _PREFIX_MARK = "-- uses: enriched_checkouts"
 
 
 _LOOKBACK_MARK = "-- lookback:"
+_INPUTS_MARK = "-- inputs:"
+_PRELUDE_MARK = "-- prelude:"
+_BODY_MARK = "-- body:"
 
 
 def reference_sql(name: str) -> str:
     """The reference statement for ``name``, with shared prefixes expanded.
 
     A file starting with ``-- uses: enriched_checkouts`` may reference the
-    CTEs of that prefix; ``-- lookback: <interval>`` sets its lookback
-    (one hour otherwise).
+    CTEs of that prefix.  Optional markers: ``-- lookback: <interval>`` (one
+    hour otherwise); ``-- inputs: <checkouts> <clicks>`` names the relations
+    the prefix reads; ``-- prelude:`` ... ``-- body:`` holds CTEs placed
+    before the prefix (ending with a comma), typically defining those inputs.
     """
     text = (_HERE / f"{name}.sql").read_text()
     if _PREFIX_MARK not in text:
         return text
-    lookback = "1 HOUR"
-    body_lines = []
+    lookback, inputs = "1 HOUR", ("checkouts", "ad_clicks")
+    prelude, body, section = [], [], "body"
     for line in text.splitlines():
         if line.startswith(_LOOKBACK_MARK):
             lookback = line[len(_LOOKBACK_MARK):].strip()
+        elif line.startswith(_INPUTS_MARK):
+            inputs = tuple(line[len(_INPUTS_MARK):].split())
+        elif line.startswith(_PRELUDE_MARK):
+            section = "prelude"
+        elif line.startswith(_BODY_MARK):
+            section = "body"
         elif not line.startswith("--"):
-            body_lines.append(line)
-    body = "\n".join(body_lines).strip()
-    prefix = (_HERE / "enriched_checkouts.sql").read_text().format(lookback=lookback)
+            (prelude if section == "prelude" else body).append(line)
+    prefix = (_HERE / "enriched_checkouts.sql").read_text().format(
+        lookback=lookback, checkouts=inputs[0], clicks=inputs[1])
     prefix = "\n".join(l for l in prefix.splitlines() if not l.startswith("--")).strip()
-    if body[:4].upper() == "WITH":
-        return "WITH " + prefix + ",\n" + body[4:].lstrip()
-    return "WITH " + prefix + "\n" + body
+    head = "WITH " + ("\n".join(prelude).strip() + "\n" if prelude else "") + prefix
+    body_text = "\n".join(body).strip()
+    if body_text[:4].upper() == "WITH":
+        return head + ",\n" + body_text[4:].lstrip()
+    return head + "\n" + body_text
 
 
 def reference_names() -> list[str]:
