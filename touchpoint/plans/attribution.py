@@ -103,15 +103,15 @@ def first_pair_per_user(enriched: DataFrame, clicks: DataFrame, credited: DataFr
     return winners.unionByName(lone)
 
 
-def project_attribution(credited: DataFrame) -> DataFrame:
-    """The fourteen result columns, amounts rounded half-up to decimal(6,2)."""
+def project_attribution(credited: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The fourteen result columns, amounts rounded half-up to decimal(6,2), then any ``extra`` columns."""
     price, qty, disc = F.col("price"), F.col("quantity"), F.col("discount")
     return credited.select(
         "checkout_id", "user_id", "product_id", "quantity",
         to_money(total_amount(price, qty, disc)).alias("total_amount"),
         "payment_method", "payment_status", "payment_description", "gender", "category",
         to_money(profit(price, qty, disc, F.col("shipping_cost"), F.col("commission_rate"))).alias("profit"),
-        "source", "checkout_timestamp", "click_timestamp",
+        "source", "checkout_timestamp", "click_timestamp", *extra,
     )
 
 
