@@ -48,9 +48,14 @@ def earliest_within(probes: DataFrame, targets: DataFrame, *, probe_key: str, pr
         raise ValueError("span must be positive")
     probe_cols = probes.columns
     p = probes.withColumn(_TIME, probe_time).withColumn(_KEY, F.col(probe_key))
-    matchable = p.filter(F.col(_KEY).isNotNull() & F.col(_TIME).isNotNull())
-    unmatchable = (p.filter(F.col(_KEY).isNull() | F.col(_TIME).isNull())
-                   .withColumn(match_col, F.lit(None)))
+    # Probes that cannot match (null key or time) take a hash as their bucket:
+    # they pass through the same single window pass, spread over tasks, and
+    # find no target because no target has a null key.
+    unmatchable = F.col(_KEY).isNull() | F.col(_TIME).isNull()
+    spread = F.xxhash64(*[F.col(c) for c in probe_cols])
+    pb = (p.withColumn(_BUCKET, F.when(unmatchable, spread).otherwise(_bucket(F.col(_TIME), width)))
+          .withColumn(_KEY, F.when(~unmatchable, F.col(_KEY)))
+          .withColumn(_KIND, F.lit(1)))
 
     t = (targets
          .filter(F.col(target_key).isNotNull() & F.col(target_time).isNotNull())
@@ -60,7 +65,6 @@ def earliest_within(probes: DataFrame, targets: DataFrame, *, probe_key: str, pr
     own = _bucket(F.col(_TIME), width)
     t = t.withColumn(_BUCKET, F.explode(F.array(own, own - 1))).withColumn(_KIND, F.lit(0))
 
-    pb = matchable.withColumn(_BUCKET, _bucket(F.col(_TIME), width)).withColumn(_KIND, F.lit(1))
     both = pb.unionByName(t, allowMissingColumns=True)
     # Descending time, targets before probes at equal time: the running minimum
     # at a probe row is the smallest target at or after the probe time.
@@ -70,12 +74,7 @@ def earliest_within(probes: DataFrame, targets: DataFrame, *, probe_key: str, pr
     found = (both.withColumn(_BEST, F.min(_MATCH).over(w))
              .filter(F.col(_KIND) == 1))
     in_span = F.col(f"{_BEST}.{target_time}") <= F.col(_TIME) + F.expr(f"INTERVAL {span}")
-    found = found.withColumn(match_col, F.when(in_span, F.col(_BEST)))
-    match_type = found.schema[match_col].dataType
-    out_cols = probe_cols + [match_col]
-    return (found.select(*out_cols)
-            .unionByName(unmatchable.withColumn(match_col, F.col(match_col).cast(match_type))
-                         .select(*out_cols)))
+    return found.withColumn(match_col, F.when(in_span, F.col(_BEST))).select(*probe_cols, match_col)
 
 
 def pairs_within(left: DataFrame, right: DataFrame, *, left_key: str, left_time: str,

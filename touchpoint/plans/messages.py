@@ -10,6 +10,7 @@ from touchpoint.operators.enrich import enrich
 from touchpoint.plans.attribution import credit_first_click, project_attribution
 from touchpoint.sources.messages import (CHECKOUT_TOPIC, CLICK_TOPIC, decode_records, encode_events,
                                          rejection_flags)
+from touchpoint.session import materialize
 from touchpoint.sources.tables import Tables
 
 
@@ -58,8 +59,10 @@ def attribution_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     t = Tables(spark, tables_dir)
     raw = t.raw_messages
-    clicks = decode_records(raw, CLICK_TOPIC)[0]
-    checkouts = (decode_records(raw, CHECKOUT_TOPIC)[0]
+    # The decoded topics are stored first (as a typed table would be), so the
+    # attribution plan starts from plain scans of typed rows.
+    clicks = materialize(decode_records(raw, CLICK_TOPIC)[0])
+    checkouts = (materialize(decode_records(raw, CHECKOUT_TOPIC)[0])
                  .withColumn("_pos", F.struct("topic_partition", "topic_offset"))
                  .drop("topic_partition", "topic_offset", "broker_timestamp"))
     enriched = first_arrival(enrich(checkouts, t.users, t.products), "checkout_id", order="_pos").drop("_pos")

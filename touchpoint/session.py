@@ -43,3 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Cuts the lineage: later stages read the stored rows instead of
+    recomputing them, a lost executor costs no recomputation of what came
+    before, and the optimizer sees a plain scan instead of the full
+    expression tree that produced it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
