@@ -179,7 +179,7 @@ def payment_failure_rate_by_method(spark: SparkSession, tables_dir: str) -> Data
     """Share of payments with status exactly 'Failed' per payment method, over distinct enriched checkouts."""
     from touchpoint.plans.attribution import enriched_checkouts
     t = Tables(spark, tables_dir)
-    co = enriched_checkouts(t.checkouts, t.users, t.products)
+    co = enriched_checkouts(t.checkouts, t.users, t.products, columns=("payment_method", "payment_status"))
     return (co.groupBy("payment_method")
             .agg(F.count("*").alias("checkouts"),
                  F.count_if(F.col("payment_status") == F.lit("Failed")).alias("failed"))

@@ -30,12 +30,24 @@ SHORT_LOOKBACK = "15 seconds"
 CLICK_FIELDS = ["click_id", "source"]
 
 
-def enriched_checkouts(checkouts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Checkouts with a known user and product, once per checkout_id (first arrival).
+# Checkout columns the attribution result is computed from.
+ATTRIBUTION_INPUTS = ("checkout_id", "user_id", "product_id", "quantity", "shipping_cost", "discount",
+                      "payment_method", "payment_status", "payment_description", "checkout_timestamp",
+                      "ingested_at")
 
-    Adds ``gender``, ``category``, ``price`` and ``commission_rate``.
+
+def enriched_checkouts(checkouts: DataFrame, users: DataFrame, products: DataFrame,
+                       columns: tuple[str, ...] = ATTRIBUTION_INPUTS, order: str = "ingested_at") -> DataFrame:
+    """Checkouts with a known user and product, once per checkout_id (first arrival by ``order``).
+
+    Only ``columns`` are kept (plus ``gender``, ``category``, ``price`` and
+    ``commission_rate``).  The projection comes before the dedup on purpose:
+    the first-arrival aggregate carries every column it is given, so pruning
+    here is what keeps unused columns out of the scan and the shuffle.
     """
-    return first_arrival(enrich(checkouts, users, products), "checkout_id")
+    wanted = dict.fromkeys(["checkout_id", "user_id", "product_id", order, *columns])
+    keep = [c for c in wanted if c in checkouts.columns]
+    return first_arrival(enrich(checkouts.select(*keep), users, products), "checkout_id", order=order)
 
 
 def click_candidates(clicks: DataFrame) -> DataFrame:
@@ -181,7 +193,8 @@ def attribution_daily_increment(spark: SparkSession, tables_dir: str, day: str =
 def checkout_click_pairs(spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK) -> DataFrame:
     """Every candidate click of each enriched checkout (left interval join, no ranking)."""
     t = Tables(spark, tables_dir)
-    enriched = enriched_checkouts(t.checkouts, t.users, t.products).select(
+    enriched = enriched_checkouts(t.checkouts, t.users, t.products,
+                                  columns=("checkout_id", "user_id", "checkout_timestamp")).select(
         "checkout_id", "user_id", "checkout_timestamp")
     clicks = t.ad_clicks.select(F.col("user_id").alias("click_user_id"), "click_id", "source",
                                 "click_timestamp")

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpoint.operators.dedup import first_arrival
-from touchpoint.operators.enrich import enrich
-from touchpoint.plans.attribution import credit_first_click, project_attribution
+from touchpoint.plans.attribution import credit_first_click, enriched_checkouts, project_attribution
 from touchpoint.sources.messages import (CHECKOUT_TOPIC, CLICK_TOPIC, decode_records, encode_events,
                                          rejection_flags)
 from touchpoint.session import materialize
@@ -63,9 +61,8 @@ def attribution_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame
     # attribution plan starts from plain scans of typed rows.
     clicks = materialize(decode_records(raw, CLICK_TOPIC)[0])
     checkouts = (materialize(decode_records(raw, CHECKOUT_TOPIC)[0])
-                 .withColumn("_pos", F.struct("topic_partition", "topic_offset"))
-                 .drop("topic_partition", "topic_offset", "broker_timestamp"))
-    enriched = first_arrival(enrich(checkouts, t.users, t.products), "checkout_id", order="_pos").drop("_pos")
+                 .withColumn("_pos", F.struct("topic_partition", "topic_offset")))
+    enriched = enriched_checkouts(checkouts, t.users, t.products, order="_pos").drop("_pos")
     return project_attribution(credit_first_click(enriched, clicks))
 
 
