@@ -223,3 +223,25 @@ def candidate_click_histogram(spark: SparkSession, tables_dir: str, lookback: st
     return (per_checkout.groupBy("candidates")
             .agg(F.count("*").alias("checkouts"),
                  F.count_if(F.col("first.n") >= 2).alias("tied_first")))
+
+
+# ---------------------------------------------------------------- writers
+
+
+def write_backfill(spark: SparkSession, tables_dir: str, table_root: str, scope: str = "checkout") -> str:
+    """Write the backfill as the keyed table at ``table_root`` (a new snapshot; readers switch atomically).
+
+    The result is a pure function of the inputs, so rerunning on the same
+    input writes an identical table.
+    """
+    from touchpoint.sinks.keyed_table import VersionedTable
+    t = Tables(spark, tables_dir)
+    rows = attribute_checkouts(t.checkouts, t.ad_clicks, t.users, t.products, scope)
+    return VersionedTable(spark, table_root).replace(rows)
+
+
+def write_day(spark: SparkSession, tables_dir: str, table_path: str, day: str) -> None:
+    """Recompute one day and overwrite only that day's partition of a date-partitioned result table."""
+    from touchpoint.sinks.keyed_table import overwrite_day_partitions
+    rows = attribution_daily_increment(spark, tables_dir, day)
+    overwrite_day_partitions(rows.withColumn("checkout_date", F.to_date("checkout_timestamp")), table_path)
