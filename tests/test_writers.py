@@ -64,3 +64,21 @@ def test_decoding_runs_on_a_stream(spark, sf_dir, tmp_path):
     q.awaitTermination(120)
     batch, _ = decode_records(Tables(spark, sf_dir).raw_messages, "clicks")
     assert _same(spark.read.parquet(str(tmp_path / "out")), batch)
+
+
+def test_delivered_files_read_back_as_numbered_lines(spark, odd_dir, tmp_path):
+    from touchpoint.sources.dimension_files import read_delivered_lines
+    lines = Tables(spark, odd_dir).dimension_csv.distinct()
+    for name in [r.file_name for r in lines.select("file_name").distinct().collect()]:
+        text = "\n".join(r.line for r in lines.filter(F.col("file_name") == name).orderBy("line_number").collect())
+        (tmp_path / name).write_text(text + "\n", encoding="utf-8", newline="")
+    back = read_delivered_lines(spark, str(tmp_path))
+    assert _same(back, lines)
+
+
+def test_published_messages_land_per_topic(spark, small_dir, tmp_path):
+    from touchpoint.plans.messages import event_message_publish
+    from touchpoint.sinks.topics import publish_to_files
+    publish_to_files(event_message_publish(spark, small_dir), str(tmp_path / "topics"))
+    clicks = spark.read.text(str(tmp_path / "topics" / "topic=clicks"))
+    assert clicks.count() == Tables(spark, small_dir).ad_clicks.count()
