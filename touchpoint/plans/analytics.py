@@ -26,6 +26,9 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 
 
+_CREDIT = ("source", "click_timestamp")
+
+
 def _money_sum(col: str):
     return F.sum(col).cast(SUM_MONEY)
 
@@ -42,12 +45,14 @@ def daily_by(df: DataFrame, label: str) -> DataFrame:
 
 def source_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily checkouts, revenue and profit per credited source (null source = no click)."""
-    return daily_by(attributed_per_checkout(Tables(spark, tables_dir)), "source")
+    cols = ("checkout_timestamp", "source", "total_amount", "profit")
+    return daily_by(attributed_per_checkout(Tables(spark, tables_dir), columns=cols), "source")
 
 
 def category_daily_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily checkouts, units, revenue and profit per product category."""
-    df = timed(attributed_per_checkout(Tables(spark, tables_dir)))
+    cols = ("checkout_timestamp", "category", "quantity", "total_amount", "profit")
+    df = timed(attributed_per_checkout(Tables(spark, tables_dir), columns=cols))
     return (df.groupBy(F.to_date("checkout_timestamp").alias("checkout_date"), "category")
             .agg(F.count("*").alias("checkouts"), F.sum("quantity").cast("bigint").alias("units"),
                  _money_sum("total_amount").alias("revenue"), _money_sum("profit").alias("profit")))
@@ -55,7 +60,8 @@ def category_daily_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_profit_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly revenue and profit per credited source: the bucketed time series."""
-    df = timed(attributed_per_checkout(Tables(spark, tables_dir)))
+    cols = ("checkout_timestamp", "source", "total_amount", "profit")
+    df = timed(attributed_per_checkout(Tables(spark, tables_dir), columns=cols))
     return (df.groupBy(F.date_trunc("hour", "checkout_timestamp").alias("hour_start"), "source")
             .agg(F.count("*").alias("checkouts"), _money_sum("total_amount").alias("revenue"),
                  _money_sum("profit").alias("profit")))
@@ -63,7 +69,7 @@ def revenue_profit_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unattributed_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: checkouts, how many had a click to credit, and that share."""
-    df = timed(attributed_per_checkout(Tables(spark, tables_dir)))
+    df = timed(attributed_per_checkout(Tables(spark, tables_dir), columns=("checkout_timestamp", "click_timestamp")))
     return (df.groupBy(F.to_date("checkout_timestamp").alias("checkout_date"))
             .agg(F.count("*").alias("checkouts"), F.count("click_timestamp").alias("with_click"))
             .withColumn("without_click", F.col("checkouts") - F.col("with_click"))
@@ -78,7 +84,8 @@ def click_to_checkout_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     keeps a count per distinct value, and delays are millisecond values
     within one hour, so its buffer is bounded by the lookback, not the data.
     """
-    df = attributed_per_checkout(Tables(spark, tables_dir)).filter(F.col("click_timestamp").isNotNull())
+    cols = ("checkout_timestamp", "click_timestamp", "source")
+    df = attributed_per_checkout(Tables(spark, tables_dir), columns=cols).filter(F.col("click_timestamp").isNotNull())
     delay = ((F.unix_micros("checkout_timestamp") - F.unix_micros("click_timestamp")) / F.lit(1e6))
     return (df.withColumn("delay", delay.cast(DoubleType()))
             .groupBy("source")
@@ -103,8 +110,8 @@ def _outer_by_source(left: DataFrame, right: DataFrame, cols: list[str]) -> Data
 def lookback_comparison_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checkouts credited per source under the one-hour and the fifteen-second lookbacks."""
     t = Tables(spark, tables_dir)
-    hour = _credited_by_source(attributed_per_checkout(t, LOOKBACK), "credited_1h")
-    short = _credited_by_source(attributed_per_checkout(t, SHORT_LOOKBACK), "credited_15s")
+    hour = _credited_by_source(attributed_per_checkout(t, LOOKBACK, _CREDIT), "credited_1h")
+    short = _credited_by_source(attributed_per_checkout(t, SHORT_LOOKBACK, _CREDIT), "credited_15s")
     out = _outer_by_source(hour, short, ["credited_1h", "credited_15s"])
     return out.filter(F.col("source").isNotNull())
 
@@ -112,8 +119,9 @@ def lookback_comparison_by_source(spark: SparkSession, tables_dir: str) -> DataF
 def scope_comparison_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per source under the per-checkout and the as-coded per-user attribution."""
     t = Tables(spark, tables_dir)
-    per_checkout = attributed_per_checkout(t).groupBy("source").agg(F.count("*").alias("checkouts_per_checkout"))
-    per_user = (attribute_checkouts(t.checkouts, t.ad_clicks, t.users, t.products, "user")
+    per_checkout = (attributed_per_checkout(t, columns=("source",))
+                    .groupBy("source").agg(F.count("*").alias("checkouts_per_checkout")))
+    per_user = (attribute_checkouts(t.checkouts, t.ad_clicks, t.users, t.products, "user", columns=("source",))
                 .groupBy("source").agg(F.count("*").alias("checkouts_per_user")))
     return _outer_by_source(per_checkout, per_user, ["checkouts_per_checkout", "checkouts_per_user"])
 
@@ -122,7 +130,7 @@ def source_click_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per click source: distinct clicks, checkouts credited to them, and their ratio."""
     t = Tables(spark, tables_dir)
     clicks = t.ad_clicks.groupBy("source").agg(F.countDistinct("click_id").alias("clicks"))
-    credited = _credited_by_source(attributed_per_checkout(t), "credited_checkouts")
+    credited = _credited_by_source(attributed_per_checkout(t, columns=_CREDIT), "credited_checkouts")
     c = clicks.withColumnRenamed("source", "_cs")
     joined = c.join(credited, c["_cs"].eqNullSafe(credited["source"]), "left")
     return joined.select(F.col("_cs").alias("source"), "clicks",
@@ -140,7 +148,8 @@ def approx_distinct_clickers_by_source(spark: SparkSession, tables_dir: str) ->
 
 def approx_amount_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of revenue per category (mergeable sketches)."""
-    df = attributed_per_checkout(Tables(spark, tables_dir)).filter(F.col("total_amount").isNotNull())
+    df = (attributed_per_checkout(Tables(spark, tables_dir), columns=("category", "total_amount"))
+          .filter(F.col("total_amount").isNotNull()))
     q = F.percentile_approx(F.col("total_amount").cast(DoubleType()), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (df.groupBy("category").agg(F.count("*").alias("n"), q.alias("q"))
             .select("category", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
@@ -150,7 +159,7 @@ def approx_amount_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
 def top_products_by_revenue(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """The k products with the largest attributed revenue, ties by product_id."""
     t = Tables(spark, tables_dir)
-    df = attributed_per_checkout(t)
+    df = attributed_per_checkout(t, columns=("product_id", "total_amount"))
     top = (df.groupBy("product_id")
            .agg(F.count("*").alias("checkouts"), _money_sum("total_amount").alias("revenue"))
            .filter(F.col("revenue").isNotNull())
@@ -166,7 +175,8 @@ def top_products_by_revenue(spark: SparkSession, tables_dir: str, k: int = TOP_K
 
 def user_first_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per buyer: the source credited on their earliest attributed checkout, and their checkout count."""
-    df = timed(attributed_per_checkout(Tables(spark, tables_dir)))
+    cols = ("user_id", "checkout_id", "checkout_timestamp", "source")
+    df = timed(attributed_per_checkout(Tables(spark, tables_dir), columns=cols))
     return (df.groupBy("user_id")
             .agg(F.min(F.struct("checkout_timestamp", "checkout_id", "source")).alias("f"),
                  F.count("*").alias("checkouts"))

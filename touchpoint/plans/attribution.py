@@ -115,37 +115,56 @@ def first_pair_per_user(enriched: DataFrame, clicks: DataFrame, credited: DataFr
     return winners.unionByName(lone)
 
 
-def project_attribution(credited: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The fourteen result columns, amounts rounded half-up to decimal(6,2), then any ``extra`` columns."""
+# Checkout columns each result column is computed from (beyond the key, user, product and times).
+_RESULT_INPUTS = {
+    "quantity": ("quantity",), "payment_method": ("payment_method",), "payment_status": ("payment_status",),
+    "payment_description": ("payment_description",), "total_amount": ("quantity", "discount"),
+    "profit": ("quantity", "discount", "shipping_cost"),
+}
+
+
+def inputs_for(columns) -> tuple[str, ...]:
+    """Checkout columns needed to produce the result ``columns``."""
+    base = ["checkout_id", "user_id", "product_id", "checkout_timestamp", "ingested_at"]
+    for c in columns:
+        base.extend(_RESULT_INPUTS.get(c, ()))
+    return tuple(dict.fromkeys(base))
+
+
+def project_attribution(credited: DataFrame, extra: tuple[str, ...] = (),
+                        columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The result columns (all fourteen by default), amounts rounded half-up to decimal(6,2), then ``extra``."""
     price, qty, disc = F.col("price"), F.col("quantity"), F.col("discount")
-    return credited.select(
-        "checkout_id", "user_id", "product_id", "quantity",
-        to_money(total_amount(price, qty, disc)).alias("total_amount"),
-        "payment_method", "payment_status", "payment_description", "gender", "category",
-        to_money(profit(price, qty, disc, F.col("shipping_cost"), F.col("commission_rate"))).alias("profit"),
-        "source", "checkout_timestamp", "click_timestamp", *extra,
-    )
+    exprs = {c: F.col(c) for c in ATTRIBUTION_COLUMNS}
+    exprs["total_amount"] = to_money(total_amount(price, qty, disc)).alias("total_amount")
+    exprs["profit"] = to_money(profit(price, qty, disc, F.col("shipping_cost"),
+                                      F.col("commission_rate"))).alias("profit")
+    wanted = ATTRIBUTION_COLUMNS if columns is None else [c for c in ATTRIBUTION_COLUMNS if c in columns]
+    return credited.select(*[exprs[c] for c in wanted], *extra)
 
 
 def attribute_checkouts(checkouts: DataFrame, clicks: DataFrame, users: DataFrame, products: DataFrame,
                         scope: str = "checkout", lookback: str = LOOKBACK,
-                        keep_click_id: bool = False) -> DataFrame:
-    """The whole attribution on bounded input, in either scope."""
+                        columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The whole attribution on bounded input, in either scope.
+
+    ``columns`` limits the result to those of the fourteen columns a caller
+    needs; only the checkout columns they are computed from are read.
+    """
     if scope not in ("checkout", "user"):
         raise ValueError("scope must be 'checkout' or 'user'")
-    enriched = enriched_checkouts(checkouts, users, products)
+    inputs = ATTRIBUTION_INPUTS if columns is None else inputs_for(columns)
+    enriched = enriched_checkouts(checkouts, users, products, columns=inputs)
     credited = credit_first_click(enriched, clicks, lookback)
     if scope == "user":
         credited = first_pair_per_user(enriched, clicks, credited, lookback)
-    out = project_attribution(credited)
-    if keep_click_id:
-        out = out.join(credited.select("checkout_id", "click_id"), "checkout_id")
-    return out
+    return project_attribution(credited, columns=columns)
 
 
-def attributed_per_checkout(tables: Tables, lookback: str = LOOKBACK) -> DataFrame:
+def attributed_per_checkout(tables: Tables, lookback: str = LOOKBACK,
+                            columns: tuple[str, ...] | None = None) -> DataFrame:
     return attribute_checkouts(tables.checkouts, tables.ad_clicks, tables.users, tables.products,
-                               "checkout", lookback)
+                               "checkout", lookback, columns)
 
 
 # ---------------------------------------------------------------- jobs
