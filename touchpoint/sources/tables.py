@@ -11,19 +11,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Run on the UTC clock: event times are UTC, and days, hours and parsed times follow the session zone."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its declared schema (no inference).
 
     Parquet keeps the scan columnar: later projections and filters prune
     columns and push predicates into the reader.
     """
+    use_utc(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 class Tables:
-    """Lazy accessors for the tables of one folder."""
+    """Lazy accessors for the tables of one folder; puts the session on the UTC clock."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
+        use_utc(spark)
         self.spark = spark
         self.dir = tables_dir
 
