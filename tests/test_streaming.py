@@ -58,3 +58,57 @@ def test_ordered_delivery(spark, tmp_path, scope):
         assert seen[3] == {"a1": "b2", "a2": None}   # one clickless row survives
     assert "a3" not in seen[-1] and "a5" not in seen[-1]
     assert final.columns[0] == "checkout_id" and len(final.columns) == 14
+
+
+@pytest.mark.parametrize("scope", ["checkout", "user"])
+def test_hourly_delivery_equals_the_replay(spark, sf_dir, tmp_path, scope):
+    """The real job, fed one ingestion hour per micro-batch, ends where the batch replay says."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from touchpoint.plans.stream_replay import replay_attribution
+    from touchpoint.sources.tables import Tables
+
+    t = Tables(spark, sf_dir)
+    start = dt.datetime(2024, 3, 2)
+    hours = 18
+    # A slice of the landed events, by ingestion time, delivered hour by hour.
+    sliced = {name: df.filter((F.col("ingested_at") >= F.lit(start))
+                              & (F.col("ingested_at") < F.lit(start + dt.timedelta(hours=hours))))
+              for name, df in (("clicks", t.ad_clicks), ("checkouts", t.checkouts))}
+    for h in range(hours):
+        lo, hi = start + dt.timedelta(hours=h), start + dt.timedelta(hours=h + 1)
+        for name, df in sliced.items():
+            (df.filter((F.col("ingested_at") >= F.lit(lo)) & (F.col("ingested_at") < F.lit(hi)))
+             .coalesce(1).write.parquet(str(tmp_path / name / f"h={h:03d}")))
+    # End of input: one far-future event per stream (unknown user) moves both watermarks past everything.
+    far = dt.datetime(2030, 1, 1)
+    spark.createDataFrame([("end", "nobody", None, None, None, far, far)], AD_CLICKS) \
+        .coalesce(1).write.parquet(str(tmp_path / "clicks" / f"h={hours:03d}"))
+    spark.createDataFrame([("end", "nobody", None, None, None, None, None, None, None, None, far, far)], CHECKOUTS) \
+        .coalesce(1).write.parquet(str(tmp_path / "checkouts" / f"h={hours:03d}"))
+    spark.createDataFrame([("end2", "nobody", None, None, None, far + dt.timedelta(days=1),
+                            far + dt.timedelta(days=1))], AD_CLICKS) \
+        .coalesce(1).write.parquet(str(tmp_path / "clicks" / f"h={hours + 1:03d}"))
+    spark.createDataFrame([("end2", "nobody", None, None, None, None, None, None, None, None,
+                            far + dt.timedelta(days=1), far + dt.timedelta(days=1))], CHECKOUTS) \
+        .coalesce(1).write.parquet(str(tmp_path / "checkouts" / f"h={hours + 1:03d}"))
+
+    q = start_attribution_stream(
+        file_event_stream(spark, str(tmp_path / "checkouts" / "*"), CHECKOUTS, max_files_per_trigger=1),
+        file_event_stream(spark, str(tmp_path / "clicks" / "*"), AD_CLICKS, max_files_per_trigger=1),
+        t.users, t.products, str(tmp_path / "table"), str(tmp_path / "ckpt"), scope=scope,
+        available_now=True, query_name=f"hourly_{scope}")
+    q.awaitTermination(600)
+    assert q.exception() is None
+    got = attribution_table_rows(str(tmp_path / "table"), spark)
+    # Spark filters late rows against the previous batch's watermark (at or below it).
+    want = replay_attribution(sliced["clicks"], sliced["checkouts"], t.users, t.products, scope, spark_rule=True)
+    from touchpoint.plans.reports import published
+    want = published(want)
+    assert got.count() > 100
+    cols = ["checkout_id", "source", "checkout_timestamp", "click_timestamp", "total_amount"]
+    extra = [tuple(r) for r in got.exceptAll(want).select(*cols).collect()]
+    missing = [tuple(r) for r in want.exceptAll(got).select(*cols).collect()]
+    assert not extra and not missing, f"extra={extra} missing={missing}"

@@ -32,7 +32,7 @@ from touchpoint.operators.enrich import enrich
 from touchpoint.plans.attribution import LOOKBACK, project_attribution
 from touchpoint.schemas import ATTRIBUTION
 from touchpoint.sinks.keyed_table import VersionedTable
-from touchpoint.streaming.sources import WATERMARK_DELAY, with_event_watermark
+from touchpoint.streaming.sources import WATERMARK_DELAY, drop_late_events
 
 CHECKPOINT_EVERY = "10 seconds"
 HELPERS = ["ingested_at", "click_id", "click_user_id"]
@@ -56,12 +56,13 @@ def attribution_pairs(checkouts: DataFrame, clicks: DataFrame, users: DataFrame,
     """The streaming part of the job: watermarks, enrichment, interval join, result columns.
 
     The watermarks are declared on the raw streams, before enrichment, so
-    every delivered row advances event time even if its lookup fails.
+    every delivered row advances event time even if its lookup fails; rows
+    without event time or behind the watermark are dropped before the join.
     Helper columns (arrival time, click id and the click's user) ride along
     for the merge.
     """
-    co = with_event_watermark(checkouts, "checkout_timestamp", delay)
-    cl = with_event_watermark(clicks, "click_timestamp", delay)
+    co = drop_late_events(checkouts, "checkout_timestamp", ["checkout_id", "ingested_at"], delay)
+    cl = drop_late_events(clicks, "click_timestamp", ["click_id", "ingested_at"], delay)
     joined = stream_match_clicks(enrich(co, users, products), cl, lookback)
     return project_attribution(joined, extra=tuple(HELPERS))
 

@@ -42,3 +42,18 @@ def kafka_event_stream(spark: SparkSession, options: dict, topic: str) -> tuple[
 def with_event_watermark(stream: DataFrame, column: str, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Declare event time and the disorder tolerated before rows count as late."""
     return stream.withWatermark(column, delay)
+
+
+def drop_late_events(stream: DataFrame, column: str, identity: list[str],
+                     delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Ignore events without event time or later than the watermark, as the job promises.
+
+    A stream-stream outer join alone does not do this: it still joins a late
+    row against buffered rows (and emits a late left row null-padded).  A
+    watermarked ``dropDuplicates`` on the event's identity plus its event
+    time is Spark's own late-row filter: it drops rows at or below the
+    watermark of the batch they arrive in, keeps state only while copies can
+    still arrive, and otherwise collapses exact copies only.
+    """
+    return (with_event_watermark(stream.filter(F.col(column).isNotNull()), column, delay)
+            .dropDuplicates([*identity, column]))
