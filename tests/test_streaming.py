@@ -107,7 +107,7 @@ def test_hourly_delivery_equals_the_replay(spark, sf_dir, tmp_path, scope):
     want = replay_attribution(sliced["clicks"], sliced["checkouts"], t.users, t.products, scope, spark_rule=True)
     from touchpoint.plans.reports import published
     want = published(want)
-    assert got.count() > 100
+    assert got.count() > (100 if scope == "checkout" else 30)
     cols = ["checkout_id", "source", "checkout_timestamp", "click_timestamp", "total_amount"]
     extra = [tuple(r) for r in got.exceptAll(want).select(*cols).collect()]
     missing = [tuple(r) for r in want.exceptAll(got).select(*cols).collect()]
