@@ -2,10 +2,10 @@
 
 Plan::
 
-    checkouts stream -> watermark -> users, products (stream-static) --+
-                                                                      +-> left interval join (state
-    clicks stream ----> watermark -> click columns -------------------+    bounded by watermarks)
-        -> foreachBatch: merge each micro-batch's pairs into the keyed table
+    checkouts stream -> watermark, drop late -> users, products (stream-static) --+
+                                                                                  +-> left interval join
+    clicks stream ----> watermark, drop late -> click columns --------------------+   (state bounded by
+        -> foreachBatch: merge each micro-batch's pairs into the keyed table          the watermarks)
 
 The interval join buffers both sides in the state store and drops each
 buffered row once the watermark makes further matches impossible; a
