@@ -21,7 +21,7 @@ def catalogue() -> dict:
         for name, fn in vars(module).items():
             if name.startswith("_") or name in _NOT_JOBS or not inspect.isfunction(fn):
                 continue
-            if fn.__module__ != module.__name__ or name.endswith("_of"):
+            if fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "tables_dir"]:
