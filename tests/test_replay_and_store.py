@@ -51,3 +51,10 @@ def test_snapshot_table_replace_is_atomic_and_repeatable(spark, sf_dir, tmp_path
     second = VersionedTable(spark, root).read()
     assert second.count() == n1
     assert second.exceptAll(S.attribution_upsert(spark, sf_dir)).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf_dir", "odd_dir"])
+def test_stream_per_user_matches_reference(spark, request, tables):
+    from conftest import duck_for
+    d = request.getfixturevalue(tables)
+    assert_same(R.attribution_stream_per_user(spark, d), duck_for(d), reference_sql("attribution_stream_per_user"))

@@ -12,26 +12,32 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_PREFIX_MARK = "-- uses: enriched_checkouts"
-
-
+_USES_MARK = "-- uses:"
 _LOOKBACK_MARK = "-- lookback:"
 _INPUTS_MARK = "-- inputs:"
 _PRELUDE_MARK = "-- prelude:"
 _BODY_MARK = "-- body:"
+_SHARED = ("decoded_messages", "enriched_checkouts")
+
+
+def _strip_comments(text: str) -> str:
+    return "\n".join(l for l in text.splitlines() if not l.startswith("--")).strip()
 
 
 def reference_sql(name: str) -> str:
-    """The reference statement for ``name``, with shared prefixes expanded.
+    """The reference statement for ``name``, with shared CTE prefixes expanded.
 
-    A file starting with ``-- uses: enriched_checkouts`` may reference the
-    CTEs of that prefix.  Optional markers: ``-- lookback: <interval>`` (one
-    hour otherwise); ``-- inputs: <checkouts> <clicks>`` names the relations
-    the prefix reads; ``-- prelude:`` ... ``-- body:`` holds CTEs placed
-    before the prefix (ending with a comma), typically defining those inputs.
+    ``-- uses: <prefix>`` lines name shared files of CTEs (``decoded_messages``,
+    ``enriched_checkouts``) placed, in that order, ahead of the body, which may
+    use their CTEs.  ``-- lookback: <interval>`` sets the attribution
+    lookback (one hour otherwise); ``-- inputs: <checkouts> <clicks>`` names
+    the relations the attribution prefix reads; ``-- prelude:`` ...
+    ``-- body:`` holds CTEs placed before the prefixes (ending with a comma),
+    typically defining those inputs.
     """
     text = (_HERE / f"{name}.sql").read_text()
-    if _PREFIX_MARK not in text:
+    uses = [l[len(_USES_MARK):].strip() for l in text.splitlines() if l.startswith(_USES_MARK)]
+    if not uses:
         return text
     lookback, inputs = "1 HOUR", ("checkouts", "ad_clicks")
     prelude, body, section = [], [], "body"
@@ -46,10 +52,14 @@ def reference_sql(name: str) -> str:
             section = "body"
         elif not line.startswith("--"):
             (prelude if section == "prelude" else body).append(line)
-    prefix = (_HERE / "enriched_checkouts.sql").read_text().format(
-        lookback=lookback, checkouts=inputs[0], clicks=inputs[1])
-    prefix = "\n".join(l for l in prefix.splitlines() if not l.startswith("--")).strip()
-    head = "WITH " + ("\n".join(prelude).strip() + "\n" if prelude else "") + prefix
+    parts = []
+    for shared in _SHARED:
+        if shared in uses:
+            raw = (_HERE / f"{shared}.sql").read_text()
+            if shared == "enriched_checkouts":
+                raw = raw.format(lookback=lookback, checkouts=inputs[0], clicks=inputs[1])
+            parts.append(_strip_comments(raw))
+    head = "WITH " + ("\n".join(prelude).strip() + "\n" if prelude else "") + ",\n".join(parts)
     body_text = "\n".join(body).strip()
     if body_text[:4].upper() == "WITH":
         return head + ",\n" + body_text[4:].lstrip()
@@ -57,4 +67,4 @@ def reference_sql(name: str) -> str:
 
 
 def reference_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "enriched_checkouts")
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _SHARED)
