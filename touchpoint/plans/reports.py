@@ -112,21 +112,35 @@ def revenue_profit_series_of(df: DataFrame, as_of=None) -> DataFrame:
 
 
 def dashboard_snapshot_of(df: DataFrame, as_of=None, k: int = TOP_K) -> DataFrame:
-    """One refresh of the four count panels at a single instant, as (report, label, count)."""
-    instant = _instant(as_of)
-    window = trailing_window(df, instant)
-    parts = [
-        ("source", count_by(window, "source")),
-        ("category", top_categories_of(df, instant, k)),
-        ("gender", count_by(window, "gender")),
-        ("failure", count_by(failed_payments(window), "payment_description")),
-    ]
-    out = None
-    for report, counts in parts:
-        label = counts.columns[0]
-        part = counts.select(F.lit(report).alias("report"), F.col(label).alias("label"), "count")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """One refresh of the four count panels at a single instant, as (report, label, count).
+
+    All four panels come from one scan and one aggregation over grouping
+    sets (source, category, gender, failure reason), so a refresh reads the
+    trailing hour once however many panels it feeds.  The category panel's
+    top-k is then ranked among the few aggregated category rows.
+    """
+    window = trailing_window(df, as_of).select(
+        "source", "category", "gender",
+        F.when(is_failed_payment(), F.col("payment_description")).alias("failure"))
+    labels = ["source", "category", "gender", "failure"]
+    counts = window.groupingSets([[c] for c in labels], *labels).agg(
+        F.grouping_id().alias("_set"), *[F.count(c).alias(f"_n_{c}") for c in labels])
+    # grouping_id has a bit per column, set when the column is not grouped (first column highest).
+    set_ids = {c: (1 << len(labels)) - 1 - (1 << (len(labels) - 1 - i)) for i, c in enumerate(labels)}
+    report = label = count = None
+    for c in labels:
+        is_set = F.col("_set") == F.lit(set_ids[c])
+        report = (F.when(is_set, F.lit(c)) if report is None else report.when(is_set, F.lit(c)))
+        label = (F.when(is_set, F.col(c)) if label is None else label.when(is_set, F.col(c)))
+        count = (F.when(is_set, F.col(f"_n_{c}")) if count is None else count.when(is_set, F.col(f"_n_{c}")))
+    rows = counts.select(report.alias("report"), label.alias("label"), count.alias("count"))
+    # Rows without a failure carry a null reason; they are not part of the failure panel.
+    rows = rows.filter((F.col("report") != "failure") | F.col("label").isNotNull())
+    rank = F.row_number().over(Window.partitionBy("report")
+                               .orderBy(F.col("count").desc(), F.col("label").asc_nulls_last()))
+    return (rows.withColumn("_rank", rank)
+            .filter((F.col("report") != "category") | (F.col("_rank") <= k))
+            .drop("_rank"))
 
 
 def source_gender_breakdown_of(df: DataFrame, as_of=None) -> DataFrame:
