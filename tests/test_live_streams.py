@@ -27,6 +27,7 @@ def test_refresh_ticks_every_five_seconds(spark, sf_dir):
 
 def test_stream_dedup_never_repeats_an_id_across_restarts(spark, tmp_path):
     land, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # Checkout events made up for the test: copies within a step and redeliveries across steps.
     steps = [
         [("k1", "u1", "p1", 1, "1.00", "0.10", "None", "10:00:00.000", None),
          ("k1", "u1", "p1", 1, "1.00", "0.10", "None", "10:00:00.000", None),
@@ -53,6 +54,7 @@ def test_catalogue_change_reaches_only_later_batches(spark, tmp_path):
 
     land, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     upd_path = str(tmp_path / "updates")
+    # A one-product catalogue and one buyer, made up for the test.
     users(spark, [("u1", "M")]).write.parquet(str(tmp_path / "users"))
     products(spark, [("p1", "Books", "100.00", "0.10")]).write.parquet(str(tmp_path / "products"))
     spark.createDataFrame([], PRODUCT_UPDATES).write.parquet(upd_path)
