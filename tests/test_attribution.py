@@ -31,3 +31,12 @@ def test_short_lookback_credits_same_or_later_click(spark, sf_dir):
     short = A.first_click_15s_per_checkout(spark, sf_dir).filter(F.col("click_timestamp").isNotNull())
     joined = short.join(hour, "checkout_id")
     assert joined.filter(F.col("click_timestamp") < F.col("h")).count() == 0
+
+
+@pytest.mark.parametrize("scope", ["checkout", "user"])
+def test_narrow_buckets_do_not_change_the_result(spark, sf_dir, scope):
+    from touchpoint.sources.tables import Tables
+    t = Tables(spark, sf_dir)
+    wide = A.attribute_checkouts(t.checkouts, t.ad_clicks, t.users, t.products, scope)
+    narrow = A.attribute_checkouts(t.checkouts, t.ad_clicks, t.users, t.products, scope, bucket="10 minutes")
+    assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0

@@ -38,27 +38,32 @@ def _brute_earliest(probes, targets, span):
     return out
 
 
-@pytest.mark.parametrize("seed", range(4))
+WIDTHS = [None, "1000 milliseconds", "7 seconds"]
+
+
+@pytest.mark.parametrize("seed", range(3))
 @pytest.mark.parametrize("span_s,span", [(3600, "1 hour"), (15, "15 seconds")])
-def test_earliest_within_matches_brute_force(spark, seed, span_s, span):
+@pytest.mark.parametrize("bucket", WIDTHS)
+def test_earliest_within_matches_brute_force(spark, seed, span_s, span, bucket):
     probes, targets = _random_rows(seed, span_s)
     pdf = spark.createDataFrame(probes, "pid string, k string, t timestamp")
     tdf = spark.createDataFrame(targets, "tid string, tk string, tt timestamp, tv string")
     got = earliest_within(pdf, tdf, probe_key="k", probe_time=F.col("t"), target_key="tk", target_time="tt",
-                          span=span, target_fields=["tid", "tv"], match_col="m").collect()
+                          span=span, target_fields=["tid", "tv"], match_col="m", bucket=bucket).collect()
     want = _brute_earliest(probes, targets, dt.timedelta(seconds=span_s))
     assert len(got) == len(probes)
     assert {r.pid: (tuple(r.m) if r.m else None) for r in got} == want
 
 
-@pytest.mark.parametrize("seed", range(4))
+@pytest.mark.parametrize("seed", range(3))
 @pytest.mark.parametrize("span_s,span", [(3600, "1 hour"), (15, "15 seconds")])
-def test_pairs_within_matches_brute_force(spark, seed, span_s, span):
+@pytest.mark.parametrize("bucket", WIDTHS)
+def test_pairs_within_matches_brute_force(spark, seed, span_s, span, bucket):
     probes, targets = _random_rows(seed, span_s)
     pdf = spark.createDataFrame(probes, "pid string, k string, t timestamp")
     tdf = spark.createDataFrame(targets, "tid string, tk string, tt timestamp, tv string")
     got = sorted((r.pid, r.tid) for r in pairs_within(pdf, tdf, left_key="k", left_time="t", right_key="tk",
-                                                      right_time="tt", span=span).collect())
+                                                      right_time="tt", span=span, bucket=bucket).collect())
     span_td = dt.timedelta(seconds=span_s)
     want = []
     for pid, pk, pt in probes:

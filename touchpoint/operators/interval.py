@@ -11,10 +11,13 @@ account, say) is split across many tasks instead of landing in one:
 * ``pairs_within`` is the full left interval join (every candidate pair), for
   the reports that want the pairs themselves.
 
-Buckets are ``span`` wide.  A target at time t sits in bucket floor(t/span)
-and is copied once into the bucket before (``earliest_within``) or after
-(``pairs_within``), so every probe finds all of its candidates inside one
-bucket and each pair is produced exactly once.
+Buckets are ``span`` wide by default.  A target at time t sits in bucket
+floor(t/width) and is copied into the ``ceil(span/width)`` buckets before it
+(``earliest_within``) or after it (``pairs_within``), so every probe finds
+all of its candidates inside one bucket and each pair is produced exactly
+once.  A narrower ``bucket`` trades more target copies for smaller groups,
+for keys so hot that even one lookback-wide slice of them is too big for a
+task.
 """
 
 from __future__ import annotations
@@ -31,9 +34,13 @@ def _bucket(ts: Column, width_us: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(width_us)).cast("long")
 
 
+def _copies(span_us: int, width_us: int) -> int:
+    return -(-span_us // width_us)
+
+
 def earliest_within(probes: DataFrame, targets: DataFrame, *, probe_key: str, probe_time: Column,
                     target_key: str, target_time: str, span: str, target_fields: list[str],
-                    match_col: str = "match") -> DataFrame:
+                    match_col: str = "match", bucket: str | None = None) -> DataFrame:
     """Add ``match_col``: the earliest qualifying target of each probe, or null.
 
     Targets qualify when they share the key and ``probe_time <= target_time
@@ -43,9 +50,11 @@ def earliest_within(probes: DataFrame, targets: DataFrame, *, probe_key: str, pr
     comes back exactly once.  Null keys or times on the target side never
     match.
     """
-    width = interval_micros(span)
-    if width <= 0:
-        raise ValueError("span must be positive")
+    span_us = interval_micros(span)
+    width = interval_micros(bucket) if bucket else span_us
+    if span_us <= 0 or width <= 0:
+        raise ValueError("span and bucket must be positive")
+    copies = _copies(span_us, width)
     probe_cols = probes.columns
     p = probes.withColumn(_TIME, probe_time).withColumn(_KEY, F.col(probe_key))
     # Probes that cannot match (null key or time) take a hash as their bucket:
@@ -61,9 +70,9 @@ def earliest_within(probes: DataFrame, targets: DataFrame, *, probe_key: str, pr
          .filter(F.col(target_key).isNotNull() & F.col(target_time).isNotNull())
          .select(F.col(target_key).alias(_KEY), F.col(target_time).alias(_TIME),
                  F.struct(F.col(target_time), *[F.col(c) for c in target_fields]).alias(_MATCH)))
-    # Each target serves probes of its own bucket and of the bucket before.
+    # Each target serves probes of its own bucket and of the ``copies`` buckets before.
     own = _bucket(F.col(_TIME), width)
-    t = t.withColumn(_BUCKET, F.explode(F.array(own, own - 1))).withColumn(_KIND, F.lit(0))
+    t = t.withColumn(_BUCKET, F.explode(F.sequence(own - copies, own))).withColumn(_KIND, F.lit(0))
 
     both = pb.unionByName(t, allowMissingColumns=True)
     # Descending time, targets before probes at equal time: the running minimum
@@ -78,20 +87,23 @@ def earliest_within(probes: DataFrame, targets: DataFrame, *, probe_key: str, pr
 
 
 def pairs_within(left: DataFrame, right: DataFrame, *, left_key: str, left_time: str,
-                 right_key: str, right_time: str, span: str, how: str = "left") -> DataFrame:
+                 right_key: str, right_time: str, span: str, how: str = "left",
+                 bucket: str | None = None) -> DataFrame:
     """Interval join: right rows of the same key with ``right_time <= left_time <= right_time + span``.
 
     ``how="left"`` keeps left rows without a partner once, padded with nulls.
     Output has the left columns followed by the right columns; key and time
     column names must differ between the sides.
     """
-    width = interval_micros(span)
+    span_us = interval_micros(span)
+    width = interval_micros(bucket) if bucket else span_us
+    copies = _copies(span_us, width)
     lb, rb = "_ip_lbucket", "_ip_rbucket"
     l = left.withColumn(lb, _bucket(F.col(left_time), width))
-    # A right row at bucket c can pair with left rows of buckets c and c + 1.
+    # A right row at bucket c can pair with left rows of buckets c to c + copies.
     own = _bucket(F.col(right_time), width)
     r = (right.filter(F.col(right_key).isNotNull() & F.col(right_time).isNotNull())
-         .withColumn(rb, F.explode(F.array(own, own + 1))))
+         .withColumn(rb, F.explode(F.sequence(own, own + copies))))
     cond = ((l[left_key] == r[right_key]) & (l[lb] == r[rb])
             & (r[right_time] <= l[left_time])
             & (l[left_time] <= r[right_time] + F.expr(f"INTERVAL {span}")))

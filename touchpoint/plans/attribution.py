@@ -55,7 +55,8 @@ def click_candidates(clicks: DataFrame) -> DataFrame:
     return clicks.select("user_id", "click_timestamp", *CLICK_FIELDS)
 
 
-def credit_first_click(enriched: DataFrame, clicks: DataFrame, lookback: str = LOOKBACK) -> DataFrame:
+def credit_first_click(enriched: DataFrame, clicks: DataFrame, lookback: str = LOOKBACK,
+                       bucket: str | None = None) -> DataFrame:
     """Per-checkout scope: add ``source``, ``click_timestamp`` and ``click_id`` of the earliest click.
 
     The credited click has the checkout's user and
@@ -67,7 +68,7 @@ def credit_first_click(enriched: DataFrame, clicks: DataFrame, lookback: str = L
         enriched, click_candidates(clicks),
         probe_key="user_id", probe_time=F.col("checkout_timestamp") - F.expr(f"INTERVAL {lookback}"),
         target_key="user_id", target_time="click_timestamp", span=lookback,
-        target_fields=CLICK_FIELDS, match_col="_click")
+        target_fields=CLICK_FIELDS, match_col="_click", bucket=bucket)
     return (matched
             .withColumn("source", F.col("_click.source"))
             .withColumn("click_timestamp", F.col("_click.click_timestamp"))
@@ -76,7 +77,7 @@ def credit_first_click(enriched: DataFrame, clicks: DataFrame, lookback: str = L
 
 
 def first_pair_per_user(enriched: DataFrame, clicks: DataFrame, credited: DataFrame,
-                        lookback: str = LOOKBACK) -> DataFrame:
+                        lookback: str = LOOKBACK, bucket: str | None = None) -> DataFrame:
     """User scope: the first candidate pair per clicking user, plus one clickless row.
 
     Pairs are ordered by (click_timestamp, checkout_timestamp, checkout_id,
@@ -93,7 +94,7 @@ def first_pair_per_user(enriched: DataFrame, clicks: DataFrame, credited: DataFr
         click_candidates(clicks), enriched,
         probe_key="user_id", probe_time=F.col("click_timestamp"),
         target_key="user_id", target_time="checkout_timestamp", span=lookback,
-        target_fields=["checkout_id"] + payload, match_col="_co")
+        target_fields=["checkout_id"] + payload, match_col="_co", bucket=bucket)
     ranked = F.struct(F.col("click_timestamp"), F.col("_co.checkout_timestamp").alias("co_ts"),
                       F.col("_co.checkout_id").alias("co_id"), F.col("click_id"),
                       F.col("source"), F.col("_co").alias("co"))
@@ -145,19 +146,22 @@ def project_attribution(credited: DataFrame, extra: tuple[str, ...] = (),
 
 def attribute_checkouts(checkouts: DataFrame, clicks: DataFrame, users: DataFrame, products: DataFrame,
                         scope: str = "checkout", lookback: str = LOOKBACK,
-                        columns: tuple[str, ...] | None = None) -> DataFrame:
+                        columns: tuple[str, ...] | None = None, bucket: str | None = None) -> DataFrame:
     """The whole attribution on bounded input, in either scope.
 
     ``columns`` limits the result to those of the fourteen columns a caller
     needs; only the checkout columns they are computed from are read.
+    ``bucket`` narrows the time buckets of the click matching below the
+    lookback, for users so active that one lookback of their clicks is too
+    much for a task (the result does not change).
     """
     if scope not in ("checkout", "user"):
         raise ValueError("scope must be 'checkout' or 'user'")
     inputs = ATTRIBUTION_INPUTS if columns is None else inputs_for(columns)
     enriched = enriched_checkouts(checkouts, users, products, columns=inputs)
-    credited = credit_first_click(enriched, clicks, lookback)
+    credited = credit_first_click(enriched, clicks, lookback, bucket)
     if scope == "user":
-        credited = first_pair_per_user(enriched, clicks, credited, lookback)
+        credited = first_pair_per_user(enriched, clicks, credited, lookback, bucket)
     return project_attribution(credited, columns=columns)
 
 
