@@ -3,7 +3,7 @@ WITH lines AS (
     FROM dimension_csv WHERE starts_with(file_name, 'Products') AND line_number <> 1
 ),
 split AS (
-    SELECT text, regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS raw FROM lines WHERE text <> ''
+    SELECT text, regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw FROM lines WHERE text <> ''
 ),
 fields AS (
     -- Quoted fields lose their quotes ('""' inside is one quote); an unquoted empty field is null.
