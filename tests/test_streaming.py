@@ -12,7 +12,8 @@ import pytest
 from golden import checkouts, clicks, products, users
 from touchpoint.schemas import AD_CLICKS, CHECKOUTS
 from touchpoint.sinks.keyed_table import VersionedTable
-from touchpoint.streaming.attribution import AttributionMerge, attribution_table_rows, start_attribution_stream
+from touchpoint.streaming.attribution import (AttributionMerge, attribution_table_rows, dropped_late_rows,
+                                              start_attribution_stream)
 from touchpoint.streaming.sources import file_event_stream
 
 STEPS = [
@@ -28,7 +29,7 @@ def _run(spark, tmp_path, scope):
     table_root, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     u = users(spark, [("u1", "M"), ("u2", "F"), ("u3", "F"), ("u4", "M")])
     p = products(spark, [("p1", "Books", "100.00", "0.10")])
-    seen = []
+    seen, dropped = [], []
     for step, (cos, cls) in enumerate(STEPS):
         checkouts(spark, [(i, usr, "p1", 1, "1.00", "0.10", "None", t + ".000", None) for i, usr, t in cos]) \
             .coalesce(1).write.mode("append").parquet(land_co)
@@ -40,15 +41,17 @@ def _run(spark, tmp_path, scope):
                                      query_name=f"attribution_{scope}_step{step}")
         q.awaitTermination(120)
         assert q.exception() is None
+        dropped.append(dropped_late_rows(q))
         t = VersionedTable(spark, table_root)
         rows = {r.checkout_id: r.click_id for r in t.read(AttributionMerge.schema()).collect()} if t.exists() else {}
         seen.append(rows)
-    return seen, attribution_table_rows(table_root, spark)
+    return seen, dropped, attribution_table_rows(table_root, spark)
 
 
 @pytest.mark.parametrize("scope", ["checkout", "user"])
 def test_ordered_delivery(spark, tmp_path, scope):
-    seen, final = _run(spark, tmp_path, scope)
+    seen, dropped, final = _run(spark, tmp_path, scope)
+    assert dropped[0] == 0 and dropped[1] == 2    # a3 and b3 arrive behind the watermark
     assert seen[0] == {"a1": "b1"}
     assert seen[1] == {"a1": "b2"}              # an earlier click arriving later wins
     if scope == "checkout":

@@ -166,6 +166,6 @@ def attribution_table_rows(table_root: str, spark) -> DataFrame:
 
 
 def dropped_late_rows(query: StreamingQuery) -> int:
-    """Rows the stateful operators dropped as late in the last micro-batch (side metric)."""
-    progress = query.lastProgress or {}
-    return sum(op.get("numRowsDroppedByWatermark", 0) for op in progress.get("stateOperators", []))
+    """Rows dropped as late over the query's recent micro-batches (a metric beside the output)."""
+    return sum(op.get("numRowsDroppedByWatermark", 0)
+               for progress in query.recentProgress for op in progress.get("stateOperators", []))
