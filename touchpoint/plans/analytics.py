@@ -139,6 +139,29 @@ def source_click_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
                          .alias("conversion"))
 
 
+def source_hourly_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per click hour and source: distinct clicks, checkouts credited to them, and their ratio.
+
+    A credited checkout counts in the hour of the click that earned it, so
+    each row says how many of that hour's clicks turned into a checkout.
+    Both sides are aggregated to (hour, source) before they meet, so the
+    join is between two small summaries whatever the click volume.
+    """
+    t = Tables(spark, tables_dir)
+    clicks = (t.ad_clicks.groupBy(F.date_trunc("hour", "click_timestamp").alias("_ch"), F.col("source").alias("_cs"))
+              .agg(F.countDistinct("click_id").alias("clicks")))
+    credited = (attributed_per_checkout(t, columns=_CREDIT)
+                .filter(F.col("click_timestamp").isNotNull())
+                .groupBy(F.date_trunc("hour", "click_timestamp").alias("hour_start"), "source")
+                .agg(F.count("*").alias("credited_checkouts")))
+    cond = clicks["_ch"].eqNullSafe(credited["hour_start"]) & clicks["_cs"].eqNullSafe(credited["source"])
+    joined = clicks.join(credited, cond, "left")
+    n = F.coalesce("credited_checkouts", F.lit(0))
+    return joined.select(F.col("_ch").alias("hour_start"), F.col("_cs").alias("source"), "clicks",
+                         n.cast("bigint").alias("credited_checkouts"),
+                         (n / F.col("clicks")).cast(DoubleType()).alias("conversion"))
+
+
 def approx_distinct_clickers_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct clicking users per source (HyperLogLog++ sketch, mergeable per task)."""
     clicks = Tables(spark, tables_dir).ad_clicks
