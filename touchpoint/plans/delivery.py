@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchpoint.operators.dedup import first_arrival
-from touchpoint.operators.validation import checkout_failures, click_failures
+from touchpoint.operators.validation import checkout_failures, click_failures, enrichment_losses
 from touchpoint.sources.tables import Tables
 
 
@@ -51,6 +51,12 @@ def checkout_validation_quarantine(spark: SparkSession, tables_dir: str) -> Data
     return checkout_failures(t.checkouts, t.users, t.products)
 
 
+def attribution_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per checkout day: arrivals, those the attribution's lookups drop (unknown user, unknown product) and those kept."""
+    t = Tables(spark, tables_dir)
+    return enrichment_losses(t.checkouts, t.users, t.products)
+
+
 def click_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(click_id, rule) for each failed check of the raw click rows."""
     t = Tables(spark, tables_dir)
