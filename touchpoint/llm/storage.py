@@ -1,0 +1,19 @@
+"""Intermediate tables in the folder that all machines share."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
+
+from touchpoint.session import checkpoint_root
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet to a new folder under spark.checkpoint.dir and go on from there.
+
+    Later steps read what they need of it, and a lost executor costs no earlier step.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
