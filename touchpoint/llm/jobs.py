@@ -1,18 +1,21 @@
 """Corpus jobs over a folder of tables: documents, benchmark, labels, pages.
 
-Each takes (spark, tables_dir) and returns one row per document with counts and digests, by which
-two runs can be compared; the operators in the modules beside this one return texts and spans.
+Each takes (spark, tables_dir) and returns one row per document or page. Some return counts and
+digests, by which two runs can be compared; the operators in the modules beside this one return
+texts and spans.
 """
 
 from __future__ import annotations
 
 import os
 from pathlib import Path
+from secrets import token_bytes
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpoint.llm import byte_pairs, decontamination, language_id, minmax_dedup, secret_ledger
+from touchpoint.llm import (byte_pairs, decision_list, decontamination, language_id, minmax_dedup, page_text, pseudonyms,
+                            repeated_passages, secret_ledger, severity, text_statistics)
 from touchpoint.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -80,3 +83,42 @@ def document_benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document goes if passages of 50 bytes or more stay only where they come first."""
+    return repeated_passages.without_repeated_passages(read(spark, tables_dir, "documents"))
+
+
+def document_pseudonyms(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with pseudonyms for personal values; without a key, one is drawn for this run alone."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = pseudonyms.with_pseudonyms(docs, key or token_bytes(32))
+    return found.select("doc_id", "text", *(F.col("replaced")[kind].alias(f"n_{kind}") for kind in pseudonyms.KINDS))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents to keep: fixed limits on length and repetition, then rules learned from the quality labels.
+
+    rule is the number of the learned rule that rejects a document.
+    """
+    counted = text_statistics.with_statistics(read(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+    rules = decision_list.learn_from(counted, read(spark, tables_dir, "labels"))
+    return (
+        counted.withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
+        .withColumn("rule", decision_list.verdict(rules))
+        .select("doc_id", *text_statistics.COUNTS, "base_failed", F.expr("not base_failed and rule is null").alias("kept"), "rule")
+    )
+
+
+def document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected severity of every document's language, learned from the toxicity labels, and whether it is toxic."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    found = severity.with_severity(docs, severity.learn_severity(docs, labels))
+    return found.select("doc_id", "severity", (F.coalesce("grade", F.lit(0.0)) > 0).alias("toxic"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return page_text.with_page_text(read(spark, tables_dir, "pages").select("page_id", "url", "html")).drop("html")

@@ -22,16 +22,19 @@ _UNBASE = pow(_BASE, -1, 1 << 64)
 _STEP = 4096
 
 
-def byte_classes(separators: bytes) -> np.ndarray:
-    """What each byte counts as in a word: A-Z as a-z, the separators as 0."""
+def byte_classes(separators: bytes, fold: bool = True) -> np.ndarray:
+    """What each byte counts as in a word: A-Z as a-z if `fold`, the separators as 0."""
     table = np.arange(256, dtype=np.uint8)
-    table[ord("A") : ord("Z") + 1] += 32
+    table[0] = 255  # which UTF-8 has no use for
+    if fold:
+        table[ord("A") : ord("Z") + 1] += 32
     table[list(separators)] = 0
     return table
 
 
+WHITE = b"\t\n\v\f\r "
 #: Words end at ASCII white space.
-SPACED = byte_classes(b"\x00\t\n\v\f\r ")
+SPACED = byte_classes(WHITE)
 #: Words are ASCII letters, digits and everything outside ASCII.
 ALPHANUMERIC = byte_classes(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -89,19 +92,23 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of values[start:end] for each pair; values are bytes, and zeros at an end don't count."""
+    blocks = 1 << max(0, len(values) // _STEP).bit_length()
+    low, high = _steps(_BASE, blocks)
+    weighted = _byte_values()[values]
+    weighted *= (high[: len(values) // _STEP + 1, None] * low).ravel()[: len(values)]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weighted, dtype=np.uint64)])
+    low, high = _steps(_UNBASE, blocks)
+    return mix((sums[ends] - sums[starts]) * low[starts & (_STEP - 1)] * high[starts >> 12])
+
+
 def words_of(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> Words:
     """The words of a buffer of texts, in order."""
     folded = classes[data]
     edges = np.flatnonzero(np.diff(folded != 0, prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    blocks = 1 << max(0, len(data) // _STEP).bit_length()
-    low, high = _steps(_BASE, blocks)
-    weighted = _byte_values()[folded]
-    weighted *= (high[: len(data) // _STEP + 1, None] * low).ravel()[: len(data)]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weighted, dtype=np.uint64)])
-    low, high = _steps(_UNBASE, blocks)
-    hashes = mix((sums[ends] - sums[starts]) * low[starts & (_STEP - 1)] * high[starts >> 12])
-    return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
+    return Words(starts, ends, stretch_hashes(folded, starts, ends), np.searchsorted(starts, offsets))
 
 
 def run_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
