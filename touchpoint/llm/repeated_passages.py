@@ -3,18 +3,18 @@
 A passage counts from LEAST bytes on. Every stretch of LEAST bytes is filed under the least hash of
 its ANCHOR_BYTES-byte substrings, so equal stretches meet, wherever they come from. Neighbouring
 stretches with one anchor form a piece. Only pieces whose anchor occurs in several documents go on;
-equal pieces become one, with the least document that holds them. Each shard of different pieces
-gets a suffix array, in which the suffixes that share LEAST bytes stand together; the least document
+equal pieces become one, with the least document that holds them; if an anchor has but one piece, that
+document is the first to hold all of it. Each shard of different pieces gets a suffix array, in which the suffixes that share LEAST bytes stand together; the least document
 among them is the first to hold these bytes. What was found for a piece applies to all its copies.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from touchpoint.llm.suffix_array import common_prefixes, suffix_array
 from touchpoint.llm.wordhash import buffer_of, slices, stretch_hashes
 
 LEAST = 50
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 24
 #: Text for each shard of anchors and of pieces.
 SHARD_BYTES = 8 << 20
 
@@ -85,9 +85,26 @@ def _shared(table: pa.Table) -> pa.Table:
 
 def _first_holders(table: pa.Table) -> pa.Table:
     """For the pieces of a shard, the stretches that a lesser document holds than some holder of the piece."""
-    texts = table["piece"].combine_chunks().cast(pa.large_binary())
-    sizes = np.diff(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1])
-    data = np.frombuffer(b"\n".join(texts.to_pylist()) + b"\n", np.uint8)
+    anchor = table["anchor"].to_numpy()
+    _, which, counts = np.unique(anchor, return_inverse=True, return_counts=True)
+    alone = counts[which] == 1
+    lone = table.filter(pa.array(alone & (table["least"].to_numpy() < table["most"].to_numpy())))
+    whole = pa.table(
+        {
+            "key": lone["key"],
+            "from": pa.array(np.zeros(len(lone), np.int32)),
+            "to": pc.binary_length(lone["piece"]).cast(pa.int32()),
+            "holder": lone["least"],
+        }
+    )
+    return whole if alone.all() else pa.concat_tables([whole, _compared(table.filter(pa.array(~alone)))])
+
+
+def _compared(table: pa.Table) -> pa.Table:
+    """The same, from the suffix array of all pieces."""
+    texts = table["piece"].to_pylist()
+    sizes = np.array([len(t) for t in texts])
+    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     offsets = np.concatenate([[0], np.cumsum(sizes + 1)])
     symbols = np.append(data.astype(np.int64) + 2, 0)
     symbols[offsets[1:] - 1] = 1

@@ -6,14 +6,23 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 from touchpoint.session import checkpoint_root
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet to a new folder under spark.checkpoint.dir and go on from there.
 
-    Later steps read what they need of it, and a lost executor costs no earlier step.
+    Later steps read what they need of it, and a lost executor costs no earlier step. The shuffle
+    files behind the table are freed as soon as it is written.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{name}-{uuid4().hex}"
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
