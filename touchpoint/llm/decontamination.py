@@ -83,7 +83,7 @@ def _occurrences(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray
     # runs of known words that can hold the shortest phrase
     edges = np.flatnonzero(np.diff(symbols != SEPARATOR, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    long = ends - starts >= phrases.lengths.min()
+    long = ends - starts >= phrases.lengths.min(initial=PHRASE_WORDS)
     inside = np.zeros(len(symbols) + 1, np.int64)
     np.add.at(inside, starts[long], 1)
     np.add.at(inside, ends[long] + 1, -1)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-UNSEEN = frozenset("head script style template noscript iframe object audio video canvas svg datalist select textarea".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg datalist select textarea".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Blocks with an empty line before and after them, and those that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure article section header footer nav aside main".split())

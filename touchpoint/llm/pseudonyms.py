@@ -29,7 +29,7 @@ _FOUND = re.compile(
     r"(?<![\w.+%-])(?P<mail>[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,})"
     r"|(?<![\w.-])(?:(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)"
     rf"|(?P<date>{_DATE})(?!\d)"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})(?![ -]?\d)"
+    r"|(?P<card>\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5}|\d{13,19})(?!\d)"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d))",
     re.ASCII,
 )

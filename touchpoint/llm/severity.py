@@ -64,7 +64,7 @@ def fit(text: np.ndarray, feature: np.ndarray, grade: np.ndarray) -> Model:
     """
     grades = np.unique(grade)
     above = grade[:, None] > grades[:-1]
-    weights, thresholds = np.zeros(BUCKETS), np.zeros(len(grades) - 1)
+    weights, thresholds = np.zeros(BUCKETS), np.zeros(max(0, len(grades) - 1))
     texts = np.maximum(np.bincount(feature, minlength=BUCKETS), 1)
     apart = np.bincount(feature, (grade - grade.mean())[text], BUCKETS) / np.sqrt(texts) if len(grade) else np.zeros(BUCKETS)
     telling = np.abs(apart) > LEAST_ERRORS * grade.std() if len(grades) > 1 else np.zeros(BUCKETS, bool)
