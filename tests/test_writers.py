@@ -1,5 +1,6 @@
 """Write paths: keyed snapshots, day partitions, dimension refresh, decoding a stream."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from touchpoint.plans import attribution as A
@@ -37,7 +38,9 @@ def test_day_overwrite_touches_only_that_day(spark, sf_dir, tmp_path):
         A.attribution_daily_increment(spark, sf_dir, "2024-03-15").count()
 
 
-def test_daily_increments_add_up_to_the_backfill(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_daily_increments_add_up_to_the_backfill(spark, request, folder):
+    small_dir = request.getfixturevalue(folder)
     full = A.attribution_backfill_per_checkout(spark, small_dir)
     days = [r.d.isoformat() for r in full.select(F.to_date("checkout_timestamp").alias("d")).distinct()
             .filter("d IS NOT NULL").collect()]
@@ -82,3 +85,51 @@ def test_published_messages_land_per_topic(spark, small_dir, tmp_path):
     publish_to_files(event_message_publish(spark, small_dir), str(tmp_path / "topics"))
     clicks = spark.read.text(str(tmp_path / "topics" / "topic=clicks"))
     assert clicks.count() == Tables(spark, small_dir).ad_clicks.count()
+
+
+def test_failing_version_list_leaves_the_table_intact(spark, tmp_path, monkeypatch):
+
+    root = str(tmp_path / "t")
+    rows = spark.range(100).selectExpr("cast(id as string) k", "id v")
+    table, reader = VersionedTable(spark, root), VersionedTable(spark, root)
+    table.replace(rows)
+    assert reader.read().count() == 100
+    def unreachable(self):
+        raise OSError("the storage does not answer")
+
+    with monkeypatch.context() as m:
+        m.setattr(VersionedTable, "_versions", property(unreachable))
+        with pytest.raises(OSError):
+            table.upsert(rows.limit(1), "k")
+    assert reader.read().count() == 100
+    table.upsert(rows.limit(1).withColumn("k", F.lit("new")), "k")
+    assert reader.read().count() == 101
+
+
+def test_change_writes_only_the_buckets_it_touches(spark, tmp_path):
+    root = str(tmp_path / "t")
+    rows = spark.range(100).selectExpr("cast(id as string) k", "id v")
+    table = VersionedTable(spark, root, buckets=8)
+    table.replace(rows)
+    before = table._newest().folders
+    table.upsert(rows.filter("k = '7'").withColumn("v", F.lit(-1)), "k")
+    after = table._newest().folders
+    assert sum(a != b for a, b in zip(before, after, strict=True)) == 1
+    assert _same(table.read(), rows.withColumn("v", F.expr("if(k = '7', -1, v)")))
+
+
+def test_emptied_day_has_no_rows(spark, tmp_path):
+    from touchpoint.sinks.keyed_table import overwrite_day
+
+    rows = spark.range(3).selectExpr("id")
+    for day, part in (("2024-03-14", rows), ("2024-03-15", rows), ("2024-03-15", rows.limit(0))):
+        overwrite_day(part, str(tmp_path / "d"), day)
+    assert [str(r.checkout_date) for r in spark.read.parquet(str(tmp_path / "d")).collect()] == ["2024-03-14"] * 3
+
+
+def test_building_an_attribution_starts_no_job(spark, small_dir):
+    spark.sparkContext.setJobGroup("building", "")
+    plan = A.attribution_backfill_per_checkout(spark, small_dir)._jdf.queryExecution().toString()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not jobs and "BroadcastHashJoin" in plan

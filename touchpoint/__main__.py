@@ -27,7 +27,7 @@ def main(argv=None) -> int:
         return 0
     if args.job not in jobs or not args.tables_dir or not args.output:
         parser.error("need a known JOB, TABLES_DIR and OUTPUT")
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     jobs[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.output)
     print(f"wrote {args.job} to {args.output}")
     return 0

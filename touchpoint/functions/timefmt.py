@@ -1,25 +1,5 @@
 """Time expressions shared by joins, watermarks, reports and message encoding."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-
-
-def interval(spec: str) -> Column:
-    """An interval literal such as ``"1 hour"`` or ``"15 seconds"``."""
-    return F.expr(f"INTERVAL {spec}")
-
-
-def shift_time(ts: Column, spec: str, sign: int = 1) -> Column:
-    """Move a timestamp forward (sign=1) or back (sign=-1) by an interval."""
-    return ts + interval(spec) if sign >= 0 else ts - interval(spec)
-
-
-def format_event_time(ts: Column) -> Column:
-    """Timestamp as message text, truncated (not rounded) to milliseconds."""
-    return F.date_format(ts, EVENT_TIME_FORMAT)
-
 
 def interval_micros(spec: str) -> int:
     """Length of a simple interval spec (``"<n> <unit>"``) in microseconds."""
@@ -28,7 +8,3 @@ def interval_micros(spec: str) -> int:
     scale = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000,
              "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}[unit]
     return int(float(amount) * scale)
-
-
-def epoch_micros(ts: Column) -> Column:
-    return F.unix_micros(ts)

@@ -2,31 +2,25 @@
 
 Both are inner equi-joins, so a checkout whose user or product is unknown is
 dropped (the validation module lists those rows instead of losing them
-silently).  Only the columns the result needs are taken from each dimension,
-and each side is broadcast only when its size has been checked.
+silently).  Only the columns the result needs are taken from each dimension;
+Spark broadcasts a dimension whose size in bytes is below its threshold.
 """
 
 from pyspark.sql import DataFrame
 
-from touchpoint.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
-
-def enrich_users(checkouts: DataFrame, users: DataFrame,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def enrich_users(checkouts: DataFrame, users: DataFrame) -> DataFrame:
     """Inner lookup on exact ``user_id``; adds ``gender``."""
     dim = users.select("user_id", "gender")
-    return checkouts.join(broadcast_if_small(dim, max_broadcast_rows), "user_id", "inner")
+    return checkouts.join(dim, "user_id", "inner")
 
 
-def enrich_products(checkouts: DataFrame, products: DataFrame,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def enrich_products(checkouts: DataFrame, products: DataFrame) -> DataFrame:
     """Inner lookup on exact ``product_id``; adds ``category``, ``price``, ``commission_rate``."""
     dim = products.select("product_id", "category", "price", "commission_rate")
-    return checkouts.join(broadcast_if_small(dim, max_broadcast_rows), "product_id", "inner")
+    return checkouts.join(dim, "product_id", "inner")
 
 
-def enrich(checkouts: DataFrame, users: DataFrame, products: DataFrame,
-           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def enrich(checkouts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Users first, then products, as the attribution job does."""
-    return enrich_products(enrich_users(checkouts, users, max_broadcast_rows), products,
-                           max_broadcast_rows)
+    return enrich_products(enrich_users(checkouts, users), products)

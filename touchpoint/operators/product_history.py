@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchpoint.operators.sizing import broadcast_if_small
 
 FIELDS = ["price", "commission_rate", "category"]
 
@@ -64,8 +63,8 @@ def with_product_values_at(rows: DataFrame, products: DataFrame, updates: DataFr
 
     Rows must carry ``product_id``; rows of unknown products are dropped.
     """
-    intervals = broadcast_if_small(value_intervals(products, updates))
-    base = broadcast_if_small(products.select("product_id", *[F.col(f).alias(f"_base_{f}") for f in FIELDS]))
+    intervals = value_intervals(products, updates)
+    base = products.select("product_id", *[F.col(f).alias(f"_base_{f}") for f in FIELDS])
     r = rows.join(base, "product_id")
     i = intervals.select(F.col("product_id").alias("_ip"), "valid_from", "valid_to",
                          *[F.col(f).alias(f"_iv_{f}") for f in FIELDS])

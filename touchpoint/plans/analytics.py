@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
-from touchpoint.plans.attribution import (LOOKBACK, SHORT_LOOKBACK, attribute_checkouts,
-                                          attributed_per_checkout)
+from touchpoint.plans.attribution import (LOOKBACK, SHORT_LOOKBACK, attributed_per_checkout,
+                                          credit_first_click, enriched_checkouts, inputs_for)
 from touchpoint.sources.tables import Tables
 
 SUM_MONEY = DecimalType(16, 2)
@@ -119,11 +119,16 @@ def lookback_comparison_by_source(spark: SparkSession, tables_dir: str) -> DataF
 def scope_comparison_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per source under the per-checkout and the as-coded per-user attribution."""
     t = Tables(spark, tables_dir)
-    per_checkout = (attributed_per_checkout(t, columns=("source",))
-                    .groupBy("source").agg(F.count("*").alias("checkouts_per_checkout")))
-    per_user = (attribute_checkouts(t.checkouts, t.ad_clicks, t.users, t.products, "user", columns=("source",))
-                .groupBy("source").agg(F.count("*").alias("checkouts_per_user")))
-    return _outer_by_source(per_checkout, per_user, ["checkouts_per_checkout", "checkouts_per_user"])
+    enriched = enriched_checkouts(t.checkouts, t.users, t.products, columns=inputs_for(("source",)))
+    credited = credit_first_click(enriched, t.ad_clicks)
+    # Per user and source: how many checkouts, and the first of them in the order that ranks a user's pairs.
+    clicking = F.when(F.col("click_timestamp").isNotNull(), F.col("user_id"))
+    first = F.min(F.struct("click_timestamp", "checkout_timestamp", "checkout_id", "click_id", "source")).alias("first")
+    per_group = (credited.groupBy(clicking.alias("user"), "source").agg(F.count("*").alias("n"), first)
+                 .groupBy("user").agg(F.collect_list(F.struct("source", "n")).alias("counts"), F.min("first").alias("first")))
+    counts = per_group.select(F.explode("counts").alias("c"), (F.col("first.source").eqNullSafe(F.col("c.source"))).alias("wins"))
+    return counts.groupBy(F.col("c.source").alias("source")).agg(
+        F.sum("c.n").alias("checkouts_per_checkout"), F.count_if("wins").alias("checkouts_per_user"))
 
 
 def source_click_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,44 +76,19 @@ def credit_first_click(enriched: DataFrame, clicks: DataFrame, lookback: str = L
             .drop("_click"))
 
 
-def first_pair_per_user(enriched: DataFrame, clicks: DataFrame, credited: DataFrame,
-                        lookback: str = LOOKBACK, bucket: str | None = None) -> DataFrame:
+def first_pair_per_user(credited: DataFrame) -> DataFrame:
     """User scope: the first candidate pair per clicking user, plus one clickless row.
 
     Pairs are ordered by (click_timestamp, checkout_timestamp, checkout_id,
-    click_id), nulls first.  Every click of a given instant has the same
-    candidate checkouts, so the first pair of a user is found from each
-    click's earliest checkout in ``[click, click + lookback]`` followed by a
-    per-user minimum: no pair is ever materialised, and both steps aggregate
-    map-side, so a heavy clicker does not concentrate in one task.
-    ``credited`` is the per-checkout result; its clickless rows compete for the
-    single row of the clickless group.
+    click_id), nulls first.  A user's first pair holds the earliest click of
+    its checkout, so it is among the per-checkout results ``credited``: the
+    minimum per user, gathered map-side, finds it.
     """
-    payload = [c for c in enriched.columns if c not in ("checkout_timestamp", "checkout_id")]
-    first_checkout = earliest_within(
-        click_candidates(clicks), enriched,
-        probe_key="user_id", probe_time=F.col("click_timestamp"),
-        target_key="user_id", target_time="checkout_timestamp", span=lookback,
-        target_fields=["checkout_id"] + payload, match_col="_co", bucket=bucket)
-    ranked = F.struct(F.col("click_timestamp"), F.col("_co.checkout_timestamp").alias("co_ts"),
-                      F.col("_co.checkout_id").alias("co_id"), F.col("click_id"),
-                      F.col("source"), F.col("_co").alias("co"))
-    winners = (first_checkout.filter(F.col("_co").isNotNull())
-               .groupBy("user_id").agg(F.min(ranked).alias("w"))
-               .select(F.col("w.co.checkout_id").alias("checkout_id"),
-                       F.col("w.co.checkout_timestamp").alias("checkout_timestamp"),
-                       *[F.col(f"w.co.{c}").alias(c) for c in payload],
-                       F.col("w.source").alias("source"),
-                       F.col("w.click_timestamp").alias("click_timestamp"),
-                       F.col("w.click_id").alias("click_id")))
-    # Struct ordering puts null fields first, as the ranking requires.
-    clickless = credited.filter(F.col("click_timestamp").isNull())
-    clickless_cols = [c for c in clickless.columns if c not in ("checkout_timestamp", "checkout_id")]
-    lone = (clickless
-            .agg(F.min(F.struct("checkout_timestamp", "checkout_id", *clickless_cols)).alias("w"))
-            .filter(F.col("w").isNotNull())
-            .select(*[F.col(f"w.{c}").alias(c) for c in clickless.columns]))
-    return winners.unionByName(lone)
+    order = ["click_timestamp", "checkout_timestamp", "checkout_id", "click_id"]
+    rest = [c for c in credited.columns if c not in order]
+    clicking = F.when(F.col("click_timestamp").isNotNull(), F.col("user_id"))
+    return (credited.groupBy(clicking.alias("_clicking")).agg(F.min(F.struct(*order, *rest)).alias("w"))
+            .select(*[F.col(f"w.{c}").alias(c) for c in credited.columns]))
 
 
 # Checkout columns each result column is computed from (beyond the key, user, product and times).
@@ -161,7 +136,7 @@ def attribute_checkouts(checkouts: DataFrame, clicks: DataFrame, users: DataFram
     enriched = enriched_checkouts(checkouts, users, products, columns=inputs)
     credited = credit_first_click(enriched, clicks, lookback, bucket)
     if scope == "user":
-        credited = first_pair_per_user(enriched, clicks, credited, lookback, bucket)
+        credited = first_pair_per_user(credited)
     return project_attribution(credited, columns=columns)
 
 
@@ -194,17 +169,19 @@ def attribution_for_day(checkouts: DataFrame, clicks: DataFrame, users: DataFram
                         products: DataFrame, day: str, lookback: str = LOOKBACK) -> DataFrame:
     """Attribution of one UTC day's checkouts, reading only the clicks that can matter.
 
-    Both filters are plain range predicates on the event-time columns, so
-    they reach the Parquet scans (row-group skipping, partition pruning on a
-    date-partitioned landing table).  Checkout dedup still sees every arrival
-    of the day's checkout_ids, because copies share their event time.
+    The range predicate on click time reaches the Parquet scan (row-group
+    skipping, partition pruning on a date-partitioned landing table), and so
+    does the one that finds the checkout_ids with an arrival on that day.
+    Copies of a checkout may differ in time, so its first arrival is chosen
+    among all of them, and counts if it falls on the day.
     """
     start = F.to_timestamp(F.lit(day))
     end = start + F.expr("INTERVAL 1 DAY")
-    day_checkouts = checkouts.filter((F.col("checkout_timestamp") >= start) & (F.col("checkout_timestamp") < end))
+    on_day = (F.col("checkout_timestamp") >= start) & (F.col("checkout_timestamp") < end)
+    arrivals = checkouts.join(checkouts.filter(on_day).select("checkout_id").distinct(), "checkout_id", "left_semi")
     day_clicks = clicks.filter((F.col("click_timestamp") >= start - F.expr(f"INTERVAL {lookback}"))
                                & (F.col("click_timestamp") < end))
-    return attribute_checkouts(day_checkouts, day_clicks, users, products, "checkout", lookback)
+    return attribute_checkouts(arrivals, day_clicks, users, products, "checkout", lookback).filter(on_day)
 
 
 def attribution_daily_increment(spark: SparkSession, tables_dir: str, day: str = "2024-03-15") -> DataFrame:
@@ -265,6 +242,6 @@ def write_backfill(spark: SparkSession, tables_dir: str, table_root: str, scope:
 
 def write_day(spark: SparkSession, tables_dir: str, table_path: str, day: str) -> None:
     """Recompute one day and overwrite only that day's partition of a date-partitioned result table."""
-    from touchpoint.sinks.keyed_table import overwrite_day_partitions
+    from touchpoint.sinks.keyed_table import overwrite_day
     rows = attribution_daily_increment(spark, tables_dir, day)
-    overwrite_day_partitions(rows.withColumn("checkout_date", F.to_date("checkout_timestamp")), table_path)
+    overwrite_day(rows, table_path, day)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchpoint.plans.reports import published
 from touchpoint.schemas import CHECKOUTS
 from touchpoint.session import checkpoint_root
-from touchpoint.sources.tables import load_table
+from touchpoint.sources.tables import load_table, table_path
 from touchpoint.streaming.lookup import start_to_files, with_processing_time
 from touchpoint.streaming.refresh import start_report_refresh
 from touchpoint.streaming.sources import file_event_stream
@@ -30,7 +30,8 @@ def _run_dir(spark: SparkSession, name: str) -> str:
 def processing_time_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the checkouts table and stamp each row with its processing instant."""
     run = _run_dir(spark, "processing_time_lookup")
-    stream = file_event_stream(spark, tables_dir, CHECKOUTS, glob="checkouts.parquet")
+    # A pattern, because a stream takes a table stored as one file only so.
+    stream = file_event_stream(spark, f"{table_path(tables_dir, 'checkouts')}*", CHECKOUTS)
     q = start_to_files(with_processing_time(stream), f"{run}/out", f"{run}/checkpoint",
                        "processing_time_lookup", available_now=True)
     q.awaitTermination()
@@ -54,4 +55,5 @@ def report_refresh_stream(spark: SparkSession, tables_dir: str, refreshes: int =
         q = start_report_refresh(spark, load_results, f"{run}/reports", f"{run}/checkpoint",
                                  start_ms=start_ms, available_now=True)
         q.awaitTermination()
-    return spark.read.parquet(f"{run}/reports/counts")
+    return spark.read.parquet(f"{run}/reports/counts").select(
+        "as_of", "refresh_id", "report", "label", "count", "percent")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpoint.plans.attribution import credit_first_click, enriched_checkouts, project_attribution
+from touchpoint.plans.attribution import ATTRIBUTION_INPUTS, CLICK_FIELDS, credit_first_click, enriched_checkouts, project_attribution
 from touchpoint.sources.messages import (CHECKOUT_TOPIC, CLICK_TOPIC, decode_records, encode_events,
                                          rejection_flags)
-from touchpoint.session import materialize
+from touchpoint.session import stored
 from touchpoint.sources.tables import Tables
 
 
@@ -57,10 +57,12 @@ def attribution_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     t = Tables(spark, tables_dir)
     raw = t.raw_messages
-    # The decoded topics are stored first (as a typed table would be), so the
-    # attribution plan starts from plain scans of typed rows.
-    clicks = materialize(decode_records(raw, CLICK_TOPIC)[0])
-    checkouts = (materialize(decode_records(raw, CHECKOUT_TOPIC)[0])
+    # What attribution needs of the decoded topics is stored first (as a typed
+    # table would be), so its plan starts from plain scans of typed rows.
+    position = ("topic_partition", "topic_offset")
+    clicks = stored(decode_records(raw, CLICK_TOPIC)[0].select("user_id", "click_timestamp", *CLICK_FIELDS), "clicks")
+    inputs = [c for c in ATTRIBUTION_INPUTS if c != "ingested_at"]
+    checkouts = (stored(decode_records(raw, CHECKOUT_TOPIC)[0].select(*inputs, *position), "checkouts")
                  .withColumn("_pos", F.struct("topic_partition", "topic_offset")))
     enriched = enriched_checkouts(checkouts, t.users, t.products, order="_pos").drop("_pos")
     return project_attribution(credit_first_click(enriched, clicks))

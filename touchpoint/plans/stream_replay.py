@@ -12,7 +12,7 @@ them in batch gives an exact, repeatable account of a replay (including its
 late rows as a side output) without running hundreds of micro-batches.
 
 The batch-level table (one row per hour with rows) is as long as the replayed
-span in hours, not as the data, and is broadcast under a checked size.
+span in hours, not as the data: it is computed and stored once, and broadcast.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from touchpoint.operators.dedup import first_arrival
 from touchpoint.operators.interval import pairs_within
-from touchpoint.operators.sizing import broadcast_if_small
 from touchpoint.plans.attribution import LOOKBACK, attribute_checkouts
+from touchpoint.session import stored
 from touchpoint.sources.tables import Tables
 
 DELAY = "15 seconds"
@@ -60,8 +60,7 @@ def batch_watermarks(streams: dict[str, tuple[DataFrame, str]], delay: str = DEL
 
 def mark_late(df: DataFrame, time_col: str, watermarks: DataFrame, inclusive: bool = False) -> DataFrame:
     """Add ``late`` (event time below the batch's watermark; at or below if ``inclusive``) and ``null_time``."""
-    wm = broadcast_if_small(watermarks)
-    marked = df.withColumn("batch_hour", _hour("ingested_at")).join(wm, "batch_hour", "left")
+    marked = df.withColumn("batch_hour", _hour("ingested_at")).join(F.broadcast(watermarks), "batch_hour", "left")
     behind = F.col(time_col) <= F.col("watermark") if inclusive else F.col(time_col) < F.col("watermark")
     return (marked.withColumn("null_time", F.col(time_col).isNull())
             .withColumn("late", F.coalesce(behind, F.lit(False)))
@@ -81,8 +80,9 @@ def flag_replay(clicks: DataFrame, checkouts: DataFrame, delay: str = DELAY,
     force before its batch.  ``spark_rule`` applies Spark's own filter
     instead: at or below the watermark of the previous batch.
     """
-    wm = batch_watermarks({"clicks": (clicks, "click_timestamp"),
-                           "checkouts": (checkouts, "checkout_timestamp")}, delay, lag=1 if spark_rule else 0)
+    wm = stored(batch_watermarks({"clicks": (clicks, "click_timestamp"),
+                                  "checkouts": (checkouts, "checkout_timestamp")}, delay, lag=1 if spark_rule else 0),
+                "watermarks")
     return (mark_late(clicks, "click_timestamp", wm, spark_rule),
             mark_late(checkouts, "checkout_timestamp", wm, spark_rule))
 

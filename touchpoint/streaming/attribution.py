@@ -117,6 +117,11 @@ class AttributionMerge:
     def schema():
         return STORED
 
+    @staticmethod
+    def _merged(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        fresh = merge_per_checkout(stored, rows)
+        return stored.join(fresh.select("checkout_id"), "checkout_id", "left_anti").unionByName(fresh)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*_RESULT, *HELPERS)
         # Persist once: the batch feeds both the merge and the key lookups.
@@ -124,17 +129,16 @@ class AttributionMerge:
         try:
             if rows.isEmpty():
                 return
-            stored = self.table.read(self.schema())
             if self.scope == "checkout":
-                fresh = merge_per_checkout(stored, rows)
-                kept = stored.join(fresh.select("checkout_id"), "checkout_id", "left_anti")
+                self.table.change(rows, lambda stored: self._merged(stored, rows), self.schema())
             else:
+                stored = self.table.read(self.schema())
                 fresh, groups = merge_per_user(stored, rows)
                 kept = stored.join(groups, stored["click_user_id"].eqNullSafe(groups["click_user_id"]),
                                    "left_anti")
                 # A checkout leaves any other group's row it may still occupy.
                 kept = kept.join(fresh.select("checkout_id"), "checkout_id", "left_anti")
-            self.table.replace(kept.unionByName(fresh))
+                self.table.replace(kept.unionByName(fresh))
         finally:
             rows.unpersist()
 

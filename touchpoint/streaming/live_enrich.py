@@ -19,7 +19,10 @@ from touchpoint.plans.dimensions import live_product_enrichment
 
 
 class LiveEnrichment:
-    """foreachBatch function: enrich one micro-batch with freshly read dimensions and append it."""
+    """foreachBatch function: enrich one micro-batch with freshly read dimensions and write it.
+
+    A batch has a partition of its own, so a batch that runs again replaces what it wrote before.
+    """
 
     def __init__(self, load_users: Callable[[], DataFrame], load_products: Callable[[], DataFrame],
                  load_updates: Callable[[], DataFrame], sink_path: str):
@@ -28,7 +31,7 @@ class LiveEnrichment:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         enriched = live_product_enrichment(batch, self.load_users(), self.load_products(), self.load_updates())
-        enriched.write.mode("append").parquet(self.sink_path)
+        enriched.write.mode("overwrite").parquet(f"{self.sink_path}/batch={batch_id}")
 
 
 def start_live_enrichment(checkouts: DataFrame, load_users, load_products, load_updates, sink_path: str,

@@ -21,13 +21,13 @@ def with_processing_time(df: DataFrame, now: Column | None = None) -> DataFrame:
 def dedup_checkouts(stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Each checkout_id passes once, at its first non-late arrival.
 
-    Copies of an event share its event time, so deduplicating on
-    (checkout_id, checkout_timestamp) under the watermark keeps state only
-    while copies can still arrive; a copy arriving after that is below the
-    watermark and dropped as late, so an id never passes twice.
+    Rows without event time are ignored.  An id is remembered until the
+    watermark passes its event time by ``delay``; a copy with the same event
+    time that arrives after that is late and dropped, and so an id passes
+    twice only if a copy carries an event time later than that.
     """
-    return (with_event_watermark(stream, "checkout_timestamp", delay)
-            .dropDuplicates(["checkout_id", "checkout_timestamp"]))
+    timed = stream.filter(F.col("checkout_timestamp").isNotNull())
+    return with_event_watermark(timed, "checkout_timestamp", delay).dropDuplicatesWithinWatermark(["checkout_id"])
 
 
 def start_to_files(df: DataFrame, path: str, checkpoint: str, query_name: str,

@@ -3,7 +3,8 @@
 A rate source ticks once per trigger; each tick's timestamp is the ``as_of``
 of one refresh.  The refresh re-reads the result table (so it sees the
 latest snapshot), computes the five reports at that single instant and
-appends them, tagged with ``as_of``, to two report tables.  Rows age out of
+writes them, tagged with ``as_of``, to a partition of its own in two report
+tables, which a refresh that runs again replaces.  Rows age out of
 the trailing hour as the clock moves even when no events arrive.
 """
 
@@ -43,15 +44,15 @@ class ReportRefresh:
         if as_of is None:
             return
         results = self.load_results()
-        stamp = [F.lit(as_of).cast("timestamp").alias("as_of"), F.lit(batch_id).alias("refresh_id")]
+        stamp = [F.lit(as_of).cast("timestamp").alias("as_of")]
         counts = dashboard_snapshot_of(results, as_of)
         shares = gender_share_of(results, as_of).select(
             F.lit("gender_share").alias("report"), F.col("gender").alias("label"), "count", "percent")
         (counts.withColumn("percent", F.lit(None).cast("double")).unionByName(shares)
          .select(*stamp, "report", "label", "count", "percent")
-         .write.mode("append").parquet(f"{self.sink_root}/counts"))
+         .write.mode("overwrite").parquet(f"{self.sink_root}/counts/refresh_id={batch_id}"))
         (revenue_profit_series_of(results, as_of).select(*stamp, "revenue", "profit", "checkout_timestamp")
-         .write.mode("append").parquet(f"{self.sink_root}/series"))
+         .write.mode("overwrite").parquet(f"{self.sink_root}/series/refresh_id={batch_id}"))
 
 
 def start_report_refresh(spark: SparkSession, load_results: Callable[[], DataFrame], sink_root: str,
