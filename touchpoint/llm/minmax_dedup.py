@@ -8,9 +8,10 @@ is a link only if the full sets say so.
 
 Texts with equal sets are one class throughout, so a text copied a million times is compared once.
 In a bucket, every class is compared with the bucket's least one; classes that are still apart
-after that are compared among themselves, in groups of about GROUP, dealt anew in every band. A
-bucket of that size or less is thereby compared completely. In larger ones a link can be missed
-only if no chain of compared pairs joins its ends.
+after that are compared among themselves, in deals of about GROUP, dealt anew in every band. A deal
+travels as its sets, each once, and only links leave it. A bucket of GROUP classes or less is thereby
+compared completely. In larger ones a link can be missed only if no chain of compared pairs joins
+its ends.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ PERMUTATIONS, BAND_VALUES = 60, 5
 GROUP = 32
 
 _SLICE = 1 << 20
+_RUNS_AT_ONCE = 1 << 12
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -116,6 +118,25 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _links_among(deal: pa.Table) -> pa.Table:
+    """The links (a, b) among the classes of one deal (class, label, runs) whose labels differ."""
+    node, label = deal["class"].to_numpy(), deal["label"].to_numpy()
+    runs = deal["runs"].combine_chunks()
+    sizes, values = runs.value_lengths().to_numpy(), runs.flatten().to_numpy()
+    order = np.argsort(values)
+    owner = np.repeat(np.arange(len(node)), sizes)[order]
+    number = np.cumsum(np.diff(values[order], prepend=values[order[:1]]) != 0)
+    shared = np.zeros((len(node), len(node)))
+    for start in range(0, number[-1] + 1, _RUNS_AT_ONCE):
+        low, high = np.searchsorted(number, [start, start + _RUNS_AT_ONCE])
+        holds = np.zeros((_RUNS_AT_ONCE, len(node)), np.float32)
+        holds[number[low:high] - start, owner[low:high]] = 1
+        shared += holds.T @ holds
+    linked = 100 * shared >= SIMILAR_PERCENT * (sizes[:, None] + sizes - shared)
+    a, b = np.nonzero(np.triu(linked & (label[:, None] != label), 1))
+    return pa.table({"a": node[a], "b": node[b]})
+
+
 def _sizes_agree(a: str | Column, b: str | Column) -> Column:
     """Sets whose sizes differ more can't be similar enough."""
     return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
@@ -156,24 +177,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     tried = stored(stars.select(F.col("head.class").alias("a"), F.col("class").alias("b")).distinct(), "pairs")
     labels = components(stored(_links(tried, sets), "links"))
 
-    dealt = shared.join(labels, shared["class"] == labels["node"], "left").select(
-        "bucket",
-        "class",
-        "n_shingles",
-        F.coalesce("label", "class").alias("label"),
-        F.expr(f"pmod(xxhash64(class, bucket), ceil(size / {GROUP}))").alias("deal"),
-    )
-    dealt = stored(dealt, "dealt")
-    apart = (
-        dealt.alias("x")
-        .join(dealt.alias("y"), F.expr("x.bucket = y.bucket and x.deal = y.deal and x.class < y.class and x.label <> y.label"))
-        .where(_sizes_agree("x.n_shingles", "y.n_shingles"))
-        .select(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
+    member = F.struct("class", F.coalesce("label", "class").alias("label"))
+    deals = (
+        shared.join(labels, shared["class"] == labels["node"], "left")
+        .groupBy("bucket", F.expr(f"pmod(xxhash64(class, bucket), ceil(size / {GROUP}))").alias("deal"))
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .where("exists(members, m -> m.label <> members[0].label)")
+        .select("members")
         .distinct()
-        .join(tried, ["a", "b"], "left_anti")
     )
+    dealt = stored(deals.select(F.xxhash64("members").alias("deal"), F.explode("members").alias("member")), "dealt")
+    apart = dealt.select("deal", "member.*").join(sets, "class").groupBy("deal").applyInArrow(_links_among, "a long, b long")
     known = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
-    labels = components(stored(known.unionByName(_links(apart, sets)), "links"))
+    labels = components(stored(known.unionByName(apart), "links"))
 
     grouped = classes.join(labels, classes["class"] == labels["node"], "left").select(
         "class", F.coalesce("label", "class").alias("label"), F.col("of.first").alias("first")
