@@ -11,7 +11,8 @@ from touchpoint.plans.sqlref import reference_sql
 QUERIES = ["source_daily_revenue", "category_daily_profit", "revenue_profit_hourly",
            "unattributed_share_daily", "click_to_checkout_delay", "source_click_conversion", "source_hourly_conversion",
            "top_products_by_revenue", "user_first_source", "payment_failure_rate_by_method",
-           "scope_comparison_by_source", "lookback_comparison_by_source"]
+           "scope_comparison_by_source", "lookback_comparison_by_source",
+           "acquisition_cohort_value"]
 
 
 @pytest.mark.parametrize("name", QUERIES)

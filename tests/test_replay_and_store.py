@@ -6,7 +6,7 @@ from touchpoint.plans import store as S
 from touchpoint.plans import stream_replay as R
 from touchpoint.plans.sqlref import reference_sql
 
-QUERIES = [(R, "late_event_drops"), (R, "stream_click_pairs"), (R, "attribution_stream_per_checkout"),
+QUERIES = [(R, "late_event_drops"), (R, "stream_late_events"), (R, "stream_click_pairs"), (R, "attribution_stream_per_checkout"),
            (R, "stream_checkout_dedup"), (S, "attribution_upsert"), (S, "attribution_merge_summary")]
 
 
@@ -58,3 +58,17 @@ def test_stream_per_user_matches_reference(spark, request, tables):
     from conftest import duck_for
     d = request.getfixturevalue(tables)
     assert_same(R.attribution_stream_per_user(spark, d), duck_for(d), reference_sql("attribution_stream_per_user"))
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_correction_turns_the_live_table_into_the_backfill(spark, request, tables):
+    from touchpoint.plans.attribution import attribution_backfill_per_checkout
+    folder = request.getfixturevalue(tables)
+    live, full = R.attribution_stream_per_checkout(spark, folder), attribution_backfill_per_checkout(spark, folder)
+    correction = R.attribution_late_correction(spark, folder).cache()
+    changed = {r.change for r in correction.select("change").distinct().collect()}
+    assert changed == {"missing", "changed"}
+    fixed = correction.drop("change")
+    merged = live.join(fixed, "checkout_id", "left_anti").unionByName(fixed)
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+    assert fixed.intersect(live).count() == 0

@@ -8,16 +8,18 @@ category is summed inside the tasks that read it before anything shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
 from touchpoint.plans.attribution import (LOOKBACK, SHORT_LOOKBACK, attributed_per_checkout,
                                           credit_first_click, enriched_checkouts, inputs_for)
+from touchpoint.session import stored
 from touchpoint.sources.tables import Tables
 
 SUM_MONEY = DecimalType(16, 2)
 TOP_K = 10
+WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 # Accuracy of percentile_approx: its rank error is at most n / accuracy,
 # well inside one percent of n.
 QUANTILE_ACCURACY = 10_000
@@ -213,6 +215,30 @@ def user_first_source(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("f.source").alias("first_source"), "checkouts"))
 
 
+def acquisition_cohort_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What buyers bring, week by week after their first checkout, per week and source of that checkout.
+
+    Each user's first checkout is a partial minimum and joins back to their checkouts, so a user with
+    very many of them is split over tasks. All users of a cohort bought in week 0, which gives its size.
+    """
+    cols = ("user_id", "checkout_id", "checkout_timestamp", "source", "total_amount", "profit")
+    df = stored(timed(attributed_per_checkout(Tables(spark, tables_dir), columns=cols)), "attributed")
+    first = df.groupBy("user_id").agg(F.min(F.struct("checkout_timestamp", "checkout_id", "source")).alias("first"))
+    since = F.unix_micros("checkout_timestamp") - F.unix_micros("first.checkout_timestamp")
+    cohort = ["cohort_week", "first_source"]
+    per_user = (df.join(first, "user_id")
+                .groupBy(F.to_date(F.date_trunc("week", "first.checkout_timestamp")).alias("cohort_week"),
+                         F.col("first.source").alias("first_source"),
+                         F.floor(since / F.lit(WEEK_MICROS)).cast("int").alias("week_number"), "user_id")
+                .agg(F.count("*").alias("n"), F.sum("total_amount").alias("amount"), F.sum("profit").alias("gain")))
+    weeks = (per_user.groupBy(*cohort, "week_number")
+             .agg(F.count("*").alias("buyers"), F.sum("n").alias("checkouts"),
+                  _money_sum("amount").alias("revenue"), _money_sum("gain").alias("profit")))
+    size = F.max(F.when(F.col("week_number") == 0, F.col("buyers"))).over(Window.partitionBy(*cohort))
+    return (weeks.withColumn("cohort_users", size)
+            .select(*cohort, "week_number", "cohort_users", "buyers", "checkouts", "revenue", "profit"))
+
+
 def payment_failure_rate_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of payments with status exactly 'Failed' per payment method, over distinct enriched checkouts."""
     from touchpoint.plans.attribution import enriched_checkouts

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from touchpoint.operators.dedup import first_arrival
 from touchpoint.operators.interval import pairs_within
-from touchpoint.plans.attribution import LOOKBACK, attribute_checkouts
+from touchpoint.plans.attribution import LOOKBACK, attribute_checkouts, attributed_per_checkout
+from touchpoint.schemas import ATTRIBUTION_COLUMNS
 from touchpoint.session import stored
 from touchpoint.sources.tables import Tables
 
@@ -67,6 +68,12 @@ def mark_late(df: DataFrame, time_col: str, watermarks: DataFrame, inclusive: bo
             .drop("batch_hour", "watermark"))
 
 
+def shared_watermarks(clicks: DataFrame, checkouts: DataFrame, delay: str = DELAY, lag: int = 0) -> DataFrame:
+    """The stored ``batch_watermarks`` of both event tables replayed together."""
+    return stored(batch_watermarks({"clicks": (clicks, "click_timestamp"),
+                                    "checkouts": (checkouts, "checkout_timestamp")}, delay, lag), "watermarks")
+
+
 def replayed_streams(tables: Tables, delay: str = DELAY) -> tuple[DataFrame, DataFrame]:
     """(clicks, checkouts) with late and null_time flags under the shared watermark."""
     return flag_replay(tables.ad_clicks, tables.checkouts, delay)
@@ -80,9 +87,7 @@ def flag_replay(clicks: DataFrame, checkouts: DataFrame, delay: str = DELAY,
     force before its batch.  ``spark_rule`` applies Spark's own filter
     instead: at or below the watermark of the previous batch.
     """
-    wm = stored(batch_watermarks({"clicks": (clicks, "click_timestamp"),
-                                  "checkouts": (checkouts, "checkout_timestamp")}, delay, lag=1 if spark_rule else 0),
-                "watermarks")
+    wm = shared_watermarks(clicks, checkouts, delay, lag=1 if spark_rule else 0)
     return (mark_late(clicks, "click_timestamp", wm, spark_rule),
             mark_late(checkouts, "checkout_timestamp", wm, spark_rule))
 
@@ -104,6 +109,21 @@ def late_event_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count(clicks, "clicks").unionByName(count(checkouts, "checkouts"))
 
 
+def stream_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every click and checkout the live job ignores as late, with the watermark it fell behind."""
+    t = Tables(spark, tables_dir)
+    watermarks = shared_watermarks(t.ad_clicks, t.checkouts)
+
+    def late(df, stream, id_col, time_col):
+        return (df.withColumn("batch_hour", _hour("ingested_at")).join(F.broadcast(watermarks), "batch_hour")
+                .filter(F.col(time_col) < F.col("watermark"))
+                .select(F.lit(stream).alias("stream"), F.col(id_col).alias("event_id"), "user_id",
+                        F.col(time_col).alias("event_time"), "ingested_at", "watermark"))
+
+    return (late(t.ad_clicks, "clicks", "click_id", "click_timestamp")
+            .unionByName(late(t.checkouts, "checkouts", "checkout_id", "checkout_timestamp")))
+
+
 def stream_click_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The appended output of the streaming left interval join, over the rows it does not drop."""
     clicks, checkouts = replayed_streams(Tables(spark, tables_dir))
@@ -131,6 +151,21 @@ def attribution_stream_per_checkout(spark: SparkSession, tables_dir: str) -> Dat
     return _stream_attribution(spark, tables_dir, "checkout")
 
 
+def attribution_late_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full attribution of each checkout that late events left missing or different in the live table.
+
+    Upserting the result into the live table by checkout_id gives the full backfill.
+    """
+    live = attribution_stream_per_checkout(spark, tables_dir).select(
+        F.col("checkout_id").alias("live_id"), F.struct(*ATTRIBUTION_COLUMNS).alias("live"))
+    full = attributed_per_checkout(Tables(spark, tables_dir))
+    change = (F.when(F.col("live_id").isNull(), "missing")
+              .when(~F.struct(*ATTRIBUTION_COLUMNS).eqNullSafe(F.col("live")), "changed"))
+    return (full.join(live, F.col("checkout_id") == F.col("live_id"), "left")
+            .select(*ATTRIBUTION_COLUMNS, change.alias("change"))
+            .filter(F.col("change").isNotNull()))
+
+
 def attribution_stream_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final keyed table of the continuous as-coded (per clicking user) job after a replay."""
     return _stream_attribution(spark, tables_dir, "user")
