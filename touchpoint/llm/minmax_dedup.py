@@ -10,8 +10,12 @@ Texts with equal sets are one class throughout, so a text copied a million times
 In a bucket, every class is compared with the bucket's least one; classes that are still apart
 after that are compared among themselves, in deals of about GROUP, dealt anew in every band. A deal
 travels as its sets, each once, and only links leave it. A bucket of GROUP classes or less is thereby
-compared completely. In larger ones a link can be missed only if no chain of compared pairs joins
-its ends.
+compared completely.
+
+Classes of larger buckets that are apart even then are joined by their rarest runs. With the runs of
+every set in one order, rare ones first, the first run that two similar sets share stands near the
+start of both, so a pair without such a run can't be a link, and no link is lost. What a large family
+of pages has in common stands far behind, where it makes no pairs.
 """
 
 from __future__ import annotations
@@ -35,6 +39,11 @@ GROUP = 32
 
 _SLICE = 1 << 20
 _RUNS_AT_ONCE = 1 << 12
+_SETS_AT_ONCE = 1 << 8
+#: Runs are counted by the first bits of their hash. Runs that share a count are only ordered less well.
+_COUNT_BITS = 18
+#: Sets that meet at one run in one task, on the side that is dealt out.
+_MEETING = 1 << 13
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -137,11 +146,91 @@ def _links_among(deal: pa.Table) -> pa.Table:
     return pa.table({"a": node[a], "b": node[b]})
 
 
+def _run_counts(sets: DataFrame) -> np.ndarray:
+    """About how many of `sets` (runs) hold a run, by the first _COUNT_BITS bits of its hash."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << _COUNT_BITS, np.int64)
+        for batch in batches:
+            totals += np.bincount(_cells(batch.column("runs").flatten().to_numpy()), minlength=len(totals))
+        cells = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(totals[cells])], ["cell", "n"])
+
+    found = sets.select("runs").mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << _COUNT_BITS, np.int64)
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _cells(runs: np.ndarray) -> np.ndarray:
+    return (runs.view(np.uint64) >> np.uint64(64 - _COUNT_BITS)).astype(np.int64)
+
+
+def _rarest_runs(sets: DataFrame) -> DataFrame:
+    """(class, label, size, run, left) for the runs of `sets` (class, label, runs) at which a similar set can first meet it.
+
+    left is the number of runs from this one to the end, rare ones first.
+    """
+    counts = _run_counts(sets)
+
+    def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _SETS_AT_ONCE):
+                part = batch.slice(start, _SETS_AT_ONCE)
+                sizes = part.column("runs").value_lengths().to_numpy()
+                runs = part.column("runs").flatten().to_numpy()
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                runs = runs[np.lexsort((runs, counts[_cells(runs)], owner))]
+                size, left = sizes[owner].astype(np.int64), np.cumsum(sizes, dtype=np.int64)[owner] - np.arange(len(owner))
+                near = 100 * left >= SIMILAR_PERCENT * size
+                of = pa.array(owner[near])
+                columns = [part.column("class").take(of), part.column("label").take(of), *map(pa.array, (size[near], runs[near], left[near]))]
+                yield pa.RecordBatch.from_arrays(columns, ["class", "label", "size", "run", "left"])
+
+    return sets.select("class", "label", "runs").mapInArrow(ranked, "class long, label long, size long, run long, left long")
+
+
+def _pairs_apart(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of `sets` (class, label, runs) with different labels; all that are similar enough are among them.
+
+    At a run, the sets of its most frequent label meet only those of other labels. The smaller set of a
+    pair is dealt out by its class, and the larger one goes to every deal.
+    """
+    rarest = stored(_rarest_runs(sets), "rarest-runs")
+    runs = (
+        rarest.groupBy("run", "label")
+        .agg(F.count("*").alias("n"))
+        .groupBy("run")
+        .agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("n"))
+        .where("n > most.n")
+        .select("run", F.col("most.label").alias("most"), F.expr(f"cast(ceil(n / {_MEETING}) as int)").alias("deals"))
+    )
+    met = stored(rarest.join(runs, "run"), "met-runs")
+    deal = F.expr("cast(pmod(class, deals) as int)")
+    small = met.where(f"{100 + SIMILAR_PERCENT} * left >= {2 * SIMILAR_PERCENT} * size").select(
+        "run", F.when(F.expr("label = most"), -1 - deal).otherwise(deal).alias("deal"), *(F.col(c).alias(f"a_{c}") for c in ("class", "label", "size", "left"))
+    )
+    everywhere = F.expr("if(label = most, sequence(0, deals - 1), sequence(-deals, deals - 1))")
+    large = met.select("run", F.explode(everywhere).alias("deal"), *(F.col(c).alias(f"b_{c}") for c in ("class", "label", "size", "left")))
+    similar = (
+        "a_label <> b_label and (a_size < b_size or a_size = b_size and a_class < b_class)"
+        f" and {100 + SIMILAR_PERCENT} * least(a_left, b_left) >= {SIMILAR_PERCENT} * (a_size + b_size)"
+    )
+    alike = (small["run"] == large["run"]) & (small["deal"] == large["deal"]) & F.expr(similar)
+    return small.join(large, alike).select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct()
+
+
 def _sizes_agree(a: str | Column, b: str | Column) -> Column:
     """Sets whose sizes differ more can't be similar enough."""
     return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
 
 
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """`labels` (node, label) after `links` (a, b) have joined some of their components."""
+    known = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
+    return components(stored(known.unionByName(links), "links"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The near-duplicate group of every row of `docs` (doc_id, text; more columns are ignored).
 
@@ -188,8 +277,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     dealt = stored(deals.select(F.xxhash64("members").alias("deal"), F.explode("members").alias("member")), "dealt")
     apart = dealt.select("deal", "member.*").join(sets, "class").groupBy("deal").applyInArrow(_links_among, "a long, b long")
-    known = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
-    labels = components(stored(known.unionByName(apart), "links"))
+    labels = _joined(labels, apart)
+
+    large = shared.where(f"size > {GROUP}").join(labels, shared["class"] == labels["node"], "left").select("bucket", "class", F.coalesce("label", "class").alias("label"))
+    mixed = large.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
+    apart = large.join(mixed, "bucket", "left_semi").select("class", "label").distinct()
+    apart = stored(apart.join(sets, "class"), "apart")
+    if not apart.isEmpty():
+        labels = _joined(labels, _links(stored(_pairs_apart(apart), "pairs"), sets))
 
     grouped = classes.join(labels, classes["class"] == labels["node"], "left").select(
         "class", F.coalesce("label", "class").alias("label"), F.col("of.first").alias("first")
