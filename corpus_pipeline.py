@@ -16,8 +16,14 @@ from touchpoint.session import stored
 
 
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; the languages are learned from those that name one."""
-    found = language_id.identify_languages(docs.select("text", F.struct("*").alias("doc")), language_id.learn_profiles(docs))
+    """Documents whose language can be told; the languages are learned from those that name one.
+
+    If none does, every document with a letter stays.
+    """
+    profiles = language_id.learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_languages(docs.select("text", F.struct("*").alias("doc")), profiles)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc.*")
 
 
