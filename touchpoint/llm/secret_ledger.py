@@ -42,7 +42,14 @@ RULES = (
     Rule("hex", 1, r"[0-9a-f]{24,}", 24),
     Rule("forge", 1, r"(?:gh[oprsu]|github_pat)_[A-Za-z0-9_]{30,}", 30),
     Rule("jwt", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 20),
-    Rule("pem", 1, r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,30}PRIVATE KEY-----)?", 20),
+    Rule(
+        "pem", 2,
+        r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+        # all up to the END line, however line breaks are written; of a key that was cut off, header lines and base64
+        r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+        r"|(?:(?:\s|\\+[nr])*+[A-Za-z][A-Za-z0-9-]*+:\x20(?:[^\n\\]|\\(?![nr\\]))*+)*+(?:[A-Za-z0-9+/=\s]|\\+[nrt/])*+)",
+        20,
+    ),
 )
 LEDGER_SCHEMA = "blob string, rule string, spans array<struct<start:int,end:int>>"
 
