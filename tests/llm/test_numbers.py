@@ -95,6 +95,15 @@ def test_permutation_keeps_the_format():
         ("<title>t</title><script>'<p>'</script><i hidden>a</i><i style='display: none'>b</i>&lt;c&gt;<!-- d -->", "<c>"),
         ("<pre>a\n  b</pre></div></p>c", "a\n  b\n\nc"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<head><title>T</title><meta charset=x><h1>a</h1><p>b", "a\n\nb"),
+        ("<html><head>\n<title>T</title>\nplain <b>text</b>", "plain text"),
+        ("<head><style>x</style></head><body>a", "a"),
+        ("<head><noscript><p>x</p></noscript><title>T</title><body>a", "a"),
+        ("<p>a <textarea>\nb\n  c</textarea> d", "a b\n  c d"),
+        ("<p>a <select><option>x<option selected>y<option>z</select> b", "a y b"),
+        ("<p>a <select><option disabled>x<optgroup label=l><option>y</select> b", "a y b"),
+        ("<select multiple><option>x<option selected>y</select>", "x\ny"),
+        ("<p>a<svg> - <defs/><title>t</title><g><path d=''/><text>b <tspan>c</tspan></text></g><text>d</text></svg>", "a\nb c\nd"),
     ],
 )
 def test_page_text(html, text):

@@ -16,11 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg datalist select textarea".split())
+UNSEEN = frozenset(
+    "head title script style template noscript iframe object audio video canvas datalist"
+    " defs desc metadata symbol clippath mask marker pattern".split()
+)
+#: What a head may hold; anything else ends it.
+OF_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Drawings show only the text of their text elements.
+DRAWN = frozenset("svg g".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Blocks with an empty line before and after them, and those that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure article section header footer nav aside main".split())
-LINED = frozenset("div li dt dd tr caption form fieldset address body html figcaption details summary option legend center hr".split())
+LINED = frozenset("div li dt dd tr caption form fieldset address body html figcaption details summary option legend center hr text".split())
 #: Elements that a start tag ends if they are open, up to the nearest of the elements behind them.
 ENDS = {
     "li": (("li",), ("ul", "ol")),
@@ -32,6 +39,8 @@ ENDS = {
     "tbody": (("thead", "tbody", "tfoot", "tr", "td", "th", "caption"), ("table",)),
     "tfoot": (("thead", "tbody", "tfoot", "tr", "td", "th", "caption"), ("table",)),
     "body": (("head",), ()),
+    "option": (("option",), ("select", "datalist")),
+    "optgroup": (("option", "optgroup"), ("select",)),
 } | dict.fromkeys(SPACED | {"div", "hr", "form", "address"}, (("p",), ("td", "th", "li", "div", "table", "body")))
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
@@ -61,6 +70,8 @@ class TreeBuilder(HTMLParser):
         self.open = [self.root]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in OF_HEAD:
+            self.open.pop()
         ended, within = ENDS.get(tag, ((), ()))
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in within or not ended:
@@ -73,7 +84,10 @@ class TreeBuilder(HTMLParser):
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """Only within a drawing does the slash end an element."""
         self.handle_starttag(tag, attrs)
+        if tag not in EMPTY and any(element.tag == "svg" for element in self.open):
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -84,6 +98,10 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
+        if self.open[-1].tag == "textarea" and not self.open[-1].children:
+            data = data.removeprefix("\n")
         self.open[-1].children.append(data)
 
 
@@ -142,6 +160,23 @@ def _aligned(rows: list[list[str]]) -> list[str]:
     return lines
 
 
+def _options(select: Element) -> list[Element | str]:
+    """What a select shows: a list all its options, a closed menu the chosen one or else the first that can be chosen."""
+    groups = [c.children if isinstance(c, Element) and c.tag == "optgroup" and c.seen() else [c] for c in select.children]
+    options = [o for group in groups for o in group if isinstance(o, Element) and o.tag == "option" and o.seen()]
+    if "multiple" in select.attributes or (select.attributes.get("size") or "1").strip() not in ("0", "1"):
+        return [*options]
+    chosen = [o for o in options if "selected" in o.attributes][-1:] or [o for o in options if "disabled" not in o.attributes][:1]
+    return [part for o in chosen for part in o.children]
+
+
+def _shown(node: Element) -> list[Element | str]:
+    """The children of `node` that can be seen on the page."""
+    if node.tag == "select":
+        return _options(node)
+    return [c for c in node.children if isinstance(c, Element)] if node.tag in DRAWN else node.children
+
+
 def rendered(root: Element) -> str:
     """All visible text below `root`. Walks with a stack of its own, however deep the page is nested."""
     pages, tables, lists = [Lines()], [], []
@@ -169,7 +204,7 @@ def rendered(root: Element) -> str:
             elif tag == "li" and lists:
                 lists[-1][1] += 1
                 page.mark = "  " * (len(lists) - 1) + (f"{lists[-1][1]}. " if lists[-1][0] else "- ")
-            elif tag == "pre":
+            elif tag in ("pre", "textarea"):
                 as_is += 1
             elif tag == "table":
                 tables.append([])
@@ -180,14 +215,14 @@ def rendered(root: Element) -> str:
                     tables[-1].append([])
                 pages.append(Lines())
             todo.append((node, True))
-            todo.extend((child, False) for child in reversed(node.children))
+            todo.extend((child, False) for child in reversed(_shown(node)))
             continue
         if tag in ("td", "th") and in_table:
             tables[-1][-1].append(pages.pop().text())
             continue
         if tag in ("ul", "ol"):
             lists.pop()
-        elif tag == "pre":
+        elif tag in ("pre", "textarea"):
             as_is -= 1
         elif tag == "table":
             page.end()
