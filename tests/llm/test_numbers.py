@@ -76,7 +76,7 @@ def test_permutation_keeps_the_format():
     text = "ann.b2@mail.example.com 4111 1111-11111111 10.0.0.7 +1 (017) 555-7713 2024-02-29 4111111111111112 2023-02-29 999.1.1.1"
     new, counts = pseudonyms.pseudonymized(f"{text} 4111111111111111", b"key")
     parts = new.split()
-    assert counts == {"mail": 1, "card": 2, "ip": 1, "phone": 1, "date": 1}
+    assert counts == {"mail": 1, "card": 2, "ip": 1, "phone": 1, "date": 1, "iban": 0, "ssn": 0}
     assert re.fullmatch(r"[a-z]{3}\.[a-z]\d@mail\.example\.com", parts[0])
     card = re.sub(r"\D", "", "".join(parts[1:3]))
     assert card == parts[-1] != "4111111111111111" and pseudonyms.check_digit(card[:-1]) == card[-1]
@@ -85,6 +85,56 @@ def test_permutation_keeps_the_format():
     assert pseudonyms.pseudonymized(text, b"other key")[0] != pseudonyms.pseudonymized(text, b"key")[0]
 
 
+@pytest.mark.parametrize(
+    ("kind", "value", "form"),
+    # invented values
+    [
+        ("date", "31.12.1999", r"(1[3-9]|2\d|3[01])\.(0[1-9]|1[0-2])\.(19|20)\d\d"),
+        ("date", "12/31/1999", r"(0[1-9]|1[0-2])/(1[3-9]|2\d|3[01])/(19|20)\d\d"),
+        ("date", "3/4/1999", r"[1-9]/[1-9]/(19|20)\d\d"),
+        ("phone", "+44 20 7946 0958", r"\+44 \d\d \d{4} \d{4}"),
+        ("phone", "+44 (0)20 7946 0958", r"\+44 \(0\)\d\d \d{4} \d{4}"),
+        ("phone", "+33 1 23 45 67 89", r"\+33 \d \d\d \d\d \d\d \d\d"),
+        ("phone", "+4930123456", r"\+49\d{8}"),
+        ("phone", "4155550123", r"[2-9]\d\d[2-9]\d{6}"),
+        ("iban", "GB82 WEST 1234 5698 7654 32", r"GB\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d"),
+        ("iban", "DE89370400440532013000", r"DE\d{20}"),
+        ("ssn", "123-45-6789", r"\d{3}-\d\d-\d{4}"),
+    ],
+)
+def test_personal_values_in_many_forms(kind, value, form):
+    new, counts = pseudonyms.pseudonymized(f"a {value}, 7 b", b"key")
+    assert counts == dict.fromkeys(pseudonyms.KINDS, 0) | {kind: 1}
+    found = new.removeprefix("a ").removesuffix(", 7 b")
+    assert found != value and re.fullmatch(form, found)
+    assert pseudonyms.pseudonymized(found, b"key")[1][kind] == 1
+
+
+def test_pseudonyms_of_dates_differ():
+    days = [f"{a}/{b}/2001" for a in range(1, 32) for b in range(1, 32) if min(a, b) <= 12]
+    days += [f"{a:02}/{b:02}/2001" for a in range(1, 10) for b in range(1, 10)]
+    assert len({pseudonyms.pseudonymized(day, b"key")[0] for day in days}) == len(days)
+
+
+def test_what_is_no_personal_value_stays():
+    # invented values
+    text = "GB83 WEST 1234 5698 7654 32; 000-12-3456; 31.02.1999; 13/13/1999; 1700000000"
+    assert pseudonyms.pseudonymized(text, b"key")[0] == text
+
+
+def test_a_date_behind_a_phone_number():
+    # invented values
+    counts = pseudonyms.pseudonymized("+49 30 123456 2024-01-31, +4930123456 31.01.2024", b"key")[1]
+    assert (counts["phone"], counts["date"]) == (2, 2)
+
+
+def test_one_phone_in_several_forms():
+    # invented values
+    new = pseudonyms.pseudonymized("4155550123 (415) 555-0123 +1 415 555 0123 +14155550123", b"key")[0]
+    digits = re.sub(r"\D", "", new)
+    assert digits == digits[:10] * 2 + ("1" + digits[:10]) * 2
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

@@ -1,7 +1,7 @@
 """Pseudonyms of personal numbers and dates that keep their format.
 
-Card numbers with a right check digit, IPv4 addresses, phone numbers, mail addresses and calendar
-dates are permuted among all values of the same format by a Feistel network under a secret key. Equal
+Card numbers and IBANs with right check digits, IPv4 addresses, phone and social security numbers, mail
+addresses and calendar dates are permuted among all values of the same format by a Feistel network under a secret key. Equal
 values get equal pseudonyms in every document, different ones different pseudonyms, and a pseudonym is
 as valid as what it replaces. Separators stay where they are.
 """
@@ -20,19 +20,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("mail", "card", "ip", "phone", "date")
+KINDS = ("mail", "card", "ip", "phone", "date", "iban", "ssn")
 ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049
 
-_DATE = r"(?P<year>(?:19|20)\d\d)(?P<mark>[-/.])(?P<month>\d\d)(?P=mark)(?P<day>\d\d)"
+#: Countries by the length of their IBANs.
+_IBANS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{'|'.join(names.split())})\d\d(?: ?[A-Z0-9]){{{size - 4}}}" for size, names in _IBANS.items())
+#: Calling codes, which no other code begins with.
+_CALLING = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+#: One more digit; a date behind the number is none of it.
+_NEXT = r"(?:(?! (?:\d{4}[-/.]\d\d[-/.]|\d{1,2}[-/.]\d{1,2}[-/.]\d{4}))[ ./-]?\(?\d\)?)"
+#: With a calling code: the countries whose numbers all have ten or nine digits, a 0 in parentheses aside, then all others.
+_ABROAD = (
+    rf"\+(?:(?:1|7|44|9[012])(?: ?\(0\))?{_NEXT}{{10}}|(?:27|3[34]|4[18]|61|351|380|420)(?: ?\(0\))?{_NEXT}{{9}}"
+    rf"|\d{_NEXT}{{7,14}})"
+)
+_DATE = r"(?:19|20)\d\d(?P<mark>[-/.])\d\d(?P=mark)\d\d|\d{1,2}(?P<sign>[-/.])\d{1,2}(?P=sign)(?:19|20)\d\d"
 _FOUND = re.compile(
     r"(?<![\w.+%-])(?P<mail>[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,})"
     r"|(?<![\w.-])(?:(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)"
     rf"|(?P<date>{_DATE})(?!\d)"
+    rf"|(?=[A-Z]{{2}}\d\d)(?P<iban>{_IBAN})(?![A-Za-z0-9])"
     r"|(?P<card>\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5}|\d{13,19})(?!\d)"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d))",
+    r"|(?P<ssn>\d{3}(?P<dash>[ -])\d\d(?P=dash)\d{4})(?![ -]?\d)"
+    r"|(?P<phone>(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    rf"|{_ABROAD}|[2-9]\d\d[2-9]\d{{6}}))(?!\d))",
     re.ASCII,
 )
+_AMERICAN = re.compile(r"[2-9]\d\d[2-9]\d{6}", re.ASCII)
+_SOCIAL = re.compile(r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}", re.ASCII)
 
 
 def permuted(value: int, left: int, right: int, key: bytes, kind: str) -> int:
@@ -69,6 +91,14 @@ def _permuted_symbols(symbols: str, key: bytes, kind: str) -> str:
     return "".join(reversed(found))
 
 
+def _permuted_among(valid: re.Pattern[str], digits: str, key: bytes, kind: str) -> str:
+    """`digits` permuted among the numbers that are `valid`, or among the others if they are not."""
+    wanted, digits = bool(valid.fullmatch(digits)), _permuted_symbols(digits, key, kind)
+    while bool(valid.fullmatch(digits)) != wanted:
+        digits = _permuted_symbols(digits, key, kind)
+    return digits
+
+
 def check_digit(digits: str) -> str:
     """What makes a card number right if it follows `digits`."""
     total = sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(reversed(digits)))
@@ -96,21 +126,62 @@ def _ip(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str:
-    """The country code stays."""
+    """The country code stays, and so does a 0 in parentheses behind it."""
+    digits = re.sub(r"\D", "", text)
+    code = re.match(_CALLING, digits)[0] if text[0] == "+" else ""
+    if code and re.match(rf"\+(?:{_CALLING}) ?\(0\)", text):
+        code += "0"
+    return _refilled(text, code + _permuted_among(_AMERICAN, digits[len(code) :], key, "phone"))
+
+
+def _ssn(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
-    return _refilled(text, digits[:-10] + _permuted_symbols(digits[-10:], key, "phone"))
+    return _refilled(text, _permuted_among(_SOCIAL, digits, key, "ssn")) if _SOCIAL.fullmatch(digits) else None
+
+
+def iban_check(country: str, account: str) -> str:
+    """The two digits between `country` and `account` that make an IBAN right."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country) + '00') % 97:02}"
+
+
+def _iban(text: str, key: bytes) -> str | None:
+    country, check, account = text[:2], text[2:4], text[4:].replace(" ", "")
+    if iban_check(country, account) != check:
+        return None
+    account = _permuted_symbols(account, key, f"iban{country}")
+    left = iter(country + iban_check(country, account) + account)
+    return "".join(c if c == " " else next(left) for c in text)
+
+
+def _permuted_day(day: date, key: bytes) -> date:
+    side = math.isqrt(DAYS) + 1
+    number = permuted((day - FIRST_DAY).days, side, side, key, "date")
+    while number >= DAYS:
+        number = permuted(number, side, side, key, "date")
+    return FIRST_DAY + timedelta(number)
 
 
 def _date(text: str, key: bytes) -> str | None:
+    """A date that could be read day first or month first becomes another such date, and one of a single reading keeps it."""
+    parts = re.split(r"[-/.]", text)
+    year_first = len(parts[0]) == 4
+    month_first = not year_first and int(parts[1]) > 12
+    year, month, day = parts if year_first else (parts[2], *parts[:2]) if month_first else parts[::-1]
     try:
-        day = (date(int(text[:4]), int(text[5:7]), int(text[8:])) - FIRST_DAY).days
+        new = date(int(year), int(month), int(day))
     except ValueError:
         return None
-    side = math.isqrt(DAYS) + 1
-    day = permuted(day, side, side, key, "date")
-    while day >= DAYS:
-        day = permuted(day, side, side, key, "date")
-    return (FIRST_DAY + timedelta(day)).strftime(f"%Y{text[4]}%m{text[4]}%d")
+    if year_first:
+        return _permuted_day(new, key).strftime(f"%Y{text[4]}%m{text[4]}%d")
+    either = new.day <= 12
+    while True:
+        new = _permuted_day(new, key)
+        # one digit stays one digit
+        if (new.day <= 12) == either and (len(month) > 1 or new.month < 10) and (len(day) > 1 or new.day < 10):
+            break
+    day, month = f"{new.day:0{len(day)}}", f"{new.month:0{len(month)}}"
+    mark = text[len(parts[0])]
+    return mark.join([month, day, str(new.year)] if month_first else [day, month, str(new.year)])
 
 
 def _refilled(text: str, digits: str) -> str:
@@ -119,7 +190,9 @@ def _refilled(text: str, digits: str) -> str:
     return re.sub(r"\d", lambda _: next(left), text)
 
 
-_MAKERS: dict[str, Callable[[str, bytes], str | None]] = {"mail": _mail, "card": _card, "ip": _ip, "phone": _phone, "date": _date}
+_MAKERS: dict[str, Callable[[str, bytes], str | None]] = {
+    "mail": _mail, "card": _card, "ip": _ip, "phone": _phone, "date": _date, "iban": _iban, "ssn": _ssn,
+}
 
 
 def pseudonymized(text: str, key: bytes) -> tuple[str, dict[str, int]]:
