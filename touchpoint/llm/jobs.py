@@ -14,8 +14,8 @@ from secrets import token_bytes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpoint.llm import (byte_pairs, decision_list, decontamination, language_id, minmax_dedup, page_text, pseudonyms,
-                            repeated_passages, secret_ledger, severity, text_statistics)
+from touchpoint.llm import (byte_pairs, collocations, decision_list, decontamination, language_id, minmax_dedup, page_text,
+                            pseudonyms, repeated_passages, secret_ledger, severity, simhash_dedup, text_statistics)
 from touchpoint.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -122,3 +122,13 @@ def document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every page."""
     return page_text.with_page_text(read(spark, tables_dir, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of two and three words in each language that occur together most above chance."""
+    return collocations.collocations(read(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 64-bit fingerprint of every document, and the group of documents with nearly the same."""
+    return simhash_dedup.similar_documents(read(spark, tables_dir, "documents"))
