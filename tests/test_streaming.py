@@ -11,8 +11,7 @@ import pytest
 
 from golden import checkouts, clicks, products, users
 from touchpoint.schemas import AD_CLICKS, CHECKOUTS
-from touchpoint.sinks.keyed_table import VersionedTable
-from touchpoint.streaming.attribution import (AttributionMerge, attribution_table_rows, dropped_late_rows,
+from touchpoint.streaming.attribution import (STORED, attribution_table_rows, dropped_late_rows, live_table,
                                               start_attribution_stream)
 from touchpoint.streaming.sources import file_event_stream
 
@@ -42,10 +41,9 @@ def _run(spark, tmp_path, scope):
         q.awaitTermination(120)
         assert q.exception() is None
         dropped.append(dropped_late_rows(q))
-        t = VersionedTable(spark, table_root)
-        rows = {r.checkout_id: r.click_id for r in t.read(AttributionMerge.schema()).collect()} if t.exists() else {}
+        rows = {r.checkout_id: r.click_id for r in live_table(spark, table_root, scope).read(STORED).collect()}
         seen.append(rows)
-    return seen, dropped, attribution_table_rows(table_root, spark)
+    return seen, dropped, attribution_table_rows(table_root, spark, scope)
 
 
 @pytest.mark.parametrize("scope", ["checkout", "user"])
@@ -105,7 +103,7 @@ def test_hourly_delivery_equals_the_replay(spark, sf_dir, tmp_path, scope):
         available_now=True, query_name=f"hourly_{scope}")
     q.awaitTermination(600)
     assert q.exception() is None
-    got = attribution_table_rows(str(tmp_path / "table"), spark)
+    got = attribution_table_rows(str(tmp_path / "table"), spark, scope)
     # Spark filters late rows against the previous batch's watermark (at or below it).
     want = replay_attribution(sliced["clicks"], sliced["checkouts"], t.users, t.products, scope, spark_rule=True)
     from touchpoint.plans.reports import published

@@ -100,22 +100,88 @@ def test_failing_version_list_leaves_the_table_intact(spark, tmp_path, monkeypat
     with monkeypatch.context() as m:
         m.setattr(VersionedTable, "_versions", property(unreachable))
         with pytest.raises(OSError):
-            table.upsert(rows.limit(1), "k")
+            table.upsert(rows.limit(1))
     assert reader.read().count() == 100
-    table.upsert(rows.limit(1).withColumn("k", F.lit("new")), "k")
+    table.upsert(rows.limit(1).withColumn("k", F.lit("new")))
     assert reader.read().count() == 101
 
 
-def test_change_writes_only_the_buckets_it_touches(spark, tmp_path):
+def _table(rows):
+    return {r[0]: r[1] for r in rows.collect()}
+
+
+def test_two_writers_in_turn_lose_no_row(spark, tmp_path):
+    rows = lambda lo, hi: spark.range(lo, hi).selectExpr("cast(id as string) k", "id v")
+    one, other = (VersionedTable(spark, str(tmp_path / "t")) for _ in range(2))
+    one.replace(rows(0, 3))
+    other.upsert(rows(3, 53))
+    one.upsert(rows(53, 253))
+    assert one.read().count() == other.read().count() == 253
+
+
+def test_number_taken_by_another_writer(spark, tmp_path, monkeypatch):
+    """A writer whose number is taken between reading and committing adds its rows to the new state."""
+    rows = lambda k: spark.createDataFrame([(k, 1)], "k string, v int")
+    one, other = (VersionedTable(spark, str(tmp_path / "t")) for _ in range(2))
+    one.upsert(rows("a"))
+    claimed = VersionedTable._claimed
+
+    def slow(self, version):
+        if self is one:
+            monkeypatch.setattr(VersionedTable, "_claimed", claimed)
+            other.upsert(rows("b"))
+        return claimed(self, version)
+
+    monkeypatch.setattr(VersionedTable, "_claimed", slow)
+    assert one.upsert(rows("c")) == 3
+    assert set(_table(one.read())) == {"a", "b", "c"}
+
+
+def test_change_writes_only_its_own_rows(spark, tmp_path):
     root = str(tmp_path / "t")
-    rows = spark.range(100).selectExpr("cast(id as string) k", "id v")
-    table = VersionedTable(spark, root, buckets=8)
-    table.replace(rows)
-    before = table._newest().folders
-    table.upsert(rows.filter("k = '7'").withColumn("v", F.lit(-1)), "k")
-    after = table._newest().folders
-    assert sum(a != b for a, b in zip(before, after, strict=True)) == 1
-    assert _same(table.read(), rows.withColumn("v", F.expr("if(k = '7', -1, v)")))
+    table = VersionedTable(spark, root)
+    table.replace(spark.range(100_000).selectExpr("cast(id as string) k", "id v"))
+    table.upsert(spark.range(99_500, 100_500).selectExpr("cast(id as string) k", "-id v"))
+    folder, _ = table._newest().changes[0]
+    assert spark.read.parquet(f"{root}/{folder}").count() == 1000
+    assert table.read().agg(F.count("*"), F.count_if(F.col("v") < 0)).first() == (100_500, 1000)
+
+
+def test_many_changes_equal_a_dictionary(spark, tmp_path):
+    """Upserts, deletes and merges in turn, while changes are gathered and once compacted."""
+    import random
+
+    draw, want = random.Random(2), {}
+    # a merge keeps the least value
+    table = VersionedTable(spark, str(tmp_path / "t"), lambda row: F.min(row))
+    for step in range(22):
+        keys = draw.sample(["a", "b", "c", "d", None], draw.randrange(1, 4))
+        rows = [(k, draw.randrange(100)) for k in keys]
+        change = spark.createDataFrame(rows, "k string, v int")
+        kind = draw.choice(["upsert", "merge", "merge", "delete"])
+        getattr(table, kind)(change)
+        for k, v in rows:
+            if kind == "delete":
+                want.pop(k, None)
+            else:
+                want[k] = min(v, want.get(k, v)) if kind == "merge" else v
+        if step == 12:
+            table.compact()
+            assert not table._newest().changes
+        if step % 3 == 0 and table.exists():
+            assert _table(table.read()) == want
+    assert _table(table.read()) == want
+    assert len(table._newest().changes) < 8
+
+
+def test_folders_without_readers_are_listed(spark, tmp_path):
+    import datetime as dt
+
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    for _ in range(3):
+        table.replace(spark.range(3).selectExpr("cast(id as string) k"))
+    assert len(table.unused_folders(dt.timedelta(0))) == 2
+    assert table.unused_folders(dt.timedelta(hours=1)) == []
 
 
 def test_emptied_day_has_no_rows(spark, tmp_path):

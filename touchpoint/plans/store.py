@@ -50,12 +50,13 @@ def attribution_merge_summary(spark: SparkSession, tables_dir: str) -> DataFrame
             .groupBy("outcome").agg(F.count("*").alias("keys")))
 
 
-def write_merged_attribution(spark: SparkSession, tables_dir: str, table_root: str) -> str:
-    """Merge a fresh attribution into the snapshot table at ``table_root`` (seeded from the stored table).
+def write_merged_attribution(spark: SparkSession, tables_dir: str, table_root: str) -> int:
+    """Upsert a fresh attribution into the keyed table at ``table_root`` (seeded from the stored table).
 
-    Readers switch to the merged snapshot only once it is fully written.
+    Readers see the new rows once all of them are written.
     """
     t = Tables(spark, tables_dir)
     table = VersionedTable(spark, table_root)
-    stored = table.read() if table.exists() else t.attribution_store
-    return table.replace(merge_attribution(stored, attributed_per_checkout(t)))
+    if not table.exists():
+        table.replace(published(t.attribution_store))
+    return table.upsert(published(attributed_per_checkout(t)))

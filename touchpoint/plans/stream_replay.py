@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from touchpoint.operators.dedup import first_arrival
 from touchpoint.operators.interval import pairs_within
-from touchpoint.plans.attribution import LOOKBACK, attribute_checkouts, attributed_per_checkout
+from touchpoint.plans.attribution import LOOKBACK, attribute_checkouts
 from touchpoint.schemas import ATTRIBUTION_COLUMNS
 from touchpoint.session import stored
 from touchpoint.sources.tables import Tables
@@ -151,18 +151,41 @@ def attribution_stream_per_checkout(spark: SparkSession, tables_dir: str) -> Dat
     return _stream_attribution(spark, tables_dir, "checkout")
 
 
+def touched_by_late_events(clicks: DataFrame, checkouts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clicks, checkouts) that decide on checkouts which ignored events can have changed.
+
+    Takes both tables as ``flag_replay`` returns them.  These are all arrivals of checkouts that were ignored
+    themselves or whose user has a late click in the same or the preceding hour, and these users' clicks around them.
+    """
+    hours = lambda time, *offsets: F.explode(F.array(*(_hour(time) + F.expr(f"INTERVAL {k} HOUR") for k in offsets)))
+    late_hours = clicks.filter("late").select("user_id", hours("click_timestamp", 0, 1).alias("_hour")).distinct()
+    reached = checkouts.withColumn("_hour", _hour("checkout_timestamp")).join(late_hours, ["user_id", "_hour"], "left_semi")
+    ids = checkouts.filter("late OR null_time").select("checkout_id").unionByName(reached.select("checkout_id")).distinct()
+    arrivals = stored(checkouts.join(ids, "checkout_id", "left_semi"), "touched-checkouts")
+    around = arrivals.select("user_id", hours("checkout_timestamp", -1, 0).alias("_hour")).distinct()
+    near = clicks.withColumn("_hour", _hour("click_timestamp")).join(around, ["user_id", "_hour"], "left_semi").drop("_hour")
+    return stored(near, "touched-clicks"), arrivals
+
+
 def attribution_late_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full attribution of each checkout that late events left missing or different in the live table.
 
-    Upserting the result into the live table by checkout_id gives the full backfill.
+    Upserting the result into the live table by checkout_id gives the full backfill.  Only checkouts that
+    ignored events can have changed are attributed again.
     """
-    live = attribution_stream_per_checkout(spark, tables_dir).select(
-        F.col("checkout_id").alias("live_id"), F.struct(*ATTRIBUTION_COLUMNS).alias("live"))
-    full = attributed_per_checkout(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    clicks, checkouts = touched_by_late_events(*replayed_streams(t))
+    live = attribute_checkouts(_accepted(checkouts), _accepted(clicks), t.users, t.products)
+    return changed_attributions(live, attribute_checkouts(checkouts, clicks, t.users, t.products))
+
+
+def changed_attributions(live: DataFrame, full: DataFrame) -> DataFrame:
+    """Rows of ``full`` that ``live`` lacks or has with other values, and which of both (``change``)."""
+    stored_rows = live.select(F.col("checkout_id").alias("live_id"), F.struct(*ATTRIBUTION_COLUMNS).alias("live"))
     change = (F.when(F.col("live_id").isNull(), "missing")
               .when(~F.struct(*ATTRIBUTION_COLUMNS).eqNullSafe(F.col("live")), "changed"))
-    return (full.join(live, F.col("checkout_id") == F.col("live_id"), "left")
-            .select(*ATTRIBUTION_COLUMNS, change.alias("change"))
+    return (full.join(stored_rows, F.col("checkout_id") == F.col("live_id"), "left")
+            .select(*full.columns, change.alias("change"))
             .filter(F.col("change").isNotNull()))
 
 

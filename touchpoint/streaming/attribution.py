@@ -11,10 +11,10 @@ The interval join buffers both sides in the state store and drops each
 buffered row once the watermark makes further matches impossible; a
 checkout without a click is emitted, null-padded, when the watermark passes
 it.  Spark cannot rank rows on a stream, so the earliest click is kept by
-the merge: every batch's pairs are combined with the stored rows of the
-keys they touch by taking minima, which ignore arrival order and
-repetition.  An earlier click arriving later therefore replaces the stored
-winner, and replaying a batch after a failure changes nothing.
+the table: the rows that batches add for a key are folded by taking minima,
+which ignore arrival order and repetition.  An earlier click arriving later
+therefore replaces the winner, and replaying a batch after a failure changes
+nothing.
 
 Dimensions are joined as static DataFrames: a JDBC dimension is re-read
 every micro-batch, so catalogue changes reach later checkouts only; a file
@@ -23,13 +23,15 @@ dimension keeps the file list it started with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from touchpoint.operators.enrich import enrich
-from touchpoint.plans.attribution import LOOKBACK, project_attribution
+from touchpoint.plans.attribution import LOOKBACK, credit_first_click, enriched_checkouts, project_attribution
+from touchpoint.plans.reports import published
+from touchpoint.plans.stream_replay import changed_attributions
 from touchpoint.schemas import ATTRIBUTION
 from touchpoint.sinks.keyed_table import VersionedTable
 from touchpoint.streaming.sources import WATERMARK_DELAY, drop_late_events
@@ -41,6 +43,7 @@ _RESULT = ATTRIBUTION.fieldNames()
 STORED = StructType(ATTRIBUTION.fields + [StructField("ingested_at", TimestampType()),
                                           StructField("click_id", StringType()),
                                           StructField("click_user_id", StringType())])
+_CLICK = ["click_timestamp", "click_id", "source", "click_user_id"]
 
 
 def stream_match_clicks(checkouts: DataFrame, clicks: DataFrame, lookback: str = LOOKBACK) -> DataFrame:
@@ -67,80 +70,53 @@ def attribution_pairs(checkouts: DataFrame, clicks: DataFrame, users: DataFrame,
     return project_attribution(joined, extra=tuple(HELPERS))
 
 
-def merge_per_checkout(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """New rows for the batch's checkout_ids: first arrival's values, earliest click seen so far."""
-    keys = batch.select("checkout_id").distinct()
-    touched = stored.join(keys, "checkout_id", "left_semi")
-    both = touched.unionByName(batch)
-    values = [c for c in _RESULT if c not in ("checkout_id", "source", "click_timestamp")]
-    click = F.when(F.col("click_timestamp").isNotNull(),
-                   F.struct("click_timestamp", "click_id", "source", "click_user_id"))
-    merged = (both.groupBy("checkout_id")
-              .agg(F.min(F.struct("ingested_at", *values)).alias("v"), F.min(click).alias("c")))
-    return merged.select(
-        "checkout_id", *[F.col(f"v.{c}").alias(c) for c in values], F.col("c.source").alias("source"),
-        F.col("c.click_timestamp").alias("click_timestamp"), F.col("v.ingested_at").alias("ingested_at"),
-        F.col("c.click_id").alias("click_id"), F.col("c.click_user_id").alias("click_user_id"),
-    ).select(*_RESULT, *HELPERS)
-
-
-def merge_per_user(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new winners of the groups the batch touches, the groups' keys).
-
-    A group is the click's user (null for checkouts without a click); its
-    winner is the first pair by (click_timestamp, checkout_timestamp,
-    checkout_id, click_id), nulls first, earliest arrival on full ties.
+def first_click_of_checkout(row: Column) -> Column:
+    """Fold of all rows of a checkout: the first arrival's values with the earliest click seen so far."""
+    values = [c for c in STORED.fieldNames() if c not in _CLICK]
+    arrival = F.min(F.when(row.isNotNull(), F.struct(row["ingested_at"].alias("ingested_at"), *(row[c].alias(c) for c in values if c != "ingested_at"))))
+    click = F.min(F.when(row["click_timestamp"].isNotNull(), F.struct(*(row[c].alias(c) for c in _CLICK))))
+    return F.struct(*((click if c in _CLICK else arrival)[c].alias(c) for c in STORED.fieldNames()))
+
+
+def first_pair_of_user(row: Column) -> Column:
+    """Fold of all rows of a clicking user (null for checkouts without a click): the first pair.
+
+    Pairs are ordered by (click_timestamp, checkout_timestamp, checkout_id, click_id), nulls first,
+    and by arrival on full ties.
     """
-    groups = batch.select("click_user_id").distinct()
-    touched = stored.join(groups, stored["click_user_id"].eqNullSafe(groups["click_user_id"]), "left_semi")
-    both = touched.unionByName(batch)
-    rest = [c for c in _RESULT + HELPERS
-            if c not in ("click_timestamp", "checkout_timestamp", "checkout_id", "click_id", "ingested_at",
-                         "click_user_id")]
-    rank = F.struct("click_timestamp", "checkout_timestamp", "checkout_id", "click_id", "ingested_at", *rest)
-    winners = (both.groupBy("click_user_id").agg(F.min(rank).alias("w"))
-               .select("click_user_id", *[F.col(f"w.{c}").alias(c) for c in
-                                          ["click_timestamp", "checkout_timestamp", "checkout_id", "click_id",
-                                           "ingested_at"] + rest]))
-    return winners.select(*_RESULT, *HELPERS), groups
+    order = ["click_timestamp", "checkout_timestamp", "checkout_id", "click_id", "ingested_at"]
+    rest = [c for c in STORED.fieldNames() if c not in order]
+    first = F.min(F.when(row.isNotNull(), F.struct(*(row[c].alias(c) for c in order + rest))))
+    return F.struct(*(first[c].alias(c) for c in STORED.fieldNames()))
 
 
-class AttributionMerge:
-    """The foreachBatch function: merges one micro-batch into the keyed snapshot table."""
+# The key of the result table and the fold of its rows, by scope.
+SCOPES = {"checkout": ("checkout_id", first_click_of_checkout), "user": ("click_user_id", first_pair_of_user)}
 
-    def __init__(self, table: VersionedTable, scope: str):
-        if scope not in ("checkout", "user"):
-            raise ValueError("scope must be 'checkout' or 'user'")
-        self.table, self.scope = table, scope
 
-    @staticmethod
-    def schema():
-        return STORED
+def live_table(spark: SparkSession, table_root: str, scope: str = "checkout") -> VersionedTable:
+    """The table that the continuous job of this scope writes, helper columns included."""
+    if scope not in SCOPES:
+        raise ValueError("scope must be 'checkout' or 'user'")
+    return VersionedTable(spark, table_root, SCOPES[scope][1])
 
-    @staticmethod
-    def _merged(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        fresh = merge_per_checkout(stored, rows)
-        return stored.join(fresh.select("checkout_id"), "checkout_id", "left_anti").unionByName(fresh)
+
+class AttributionMerge:
+    """The foreachBatch function: adds one micro-batch to the result table.
+
+    A batch writes one row for each checkout (or clicking user) it has news of and reads nothing that
+    is stored: the table folds rows of one key when it is read.
+    """
+
+    def __init__(self, table_root: str, scope: str):
+        live_table(None, table_root, scope)
+        self.table_root, self.scope = table_root, scope
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*_RESULT, *HELPERS)
-        # Persist once: the batch feeds both the merge and the key lookups.
-        rows = rows.persist()
-        try:
-            if rows.isEmpty():
-                return
-            if self.scope == "checkout":
-                self.table.change(rows, lambda stored: self._merged(stored, rows), self.schema())
-            else:
-                stored = self.table.read(self.schema())
-                fresh, groups = merge_per_user(stored, rows)
-                kept = stored.join(groups, stored["click_user_id"].eqNullSafe(groups["click_user_id"]),
-                                   "left_anti")
-                # A checkout leaves any other group's row it may still occupy.
-                kept = kept.join(fresh.select("checkout_id"), "checkout_id", "left_anti")
-                self.table.replace(kept.unionByName(fresh))
-        finally:
-            rows.unpersist()
+        key, fold = SCOPES[self.scope]
+        rows = batch.groupBy(F.col(key).alias("_key")).agg(fold(F.struct(*STORED.fieldNames())).alias("row")).select("row.*")
+        live_table(batch.sparkSession, self.table_root, self.scope).merge(
+            rows.select(key, *(c for c in rows.columns if c != key)))
 
 
 def start_attribution_stream(checkouts: DataFrame, clicks: DataFrame, users: DataFrame, products: DataFrame,
@@ -156,17 +132,31 @@ def start_attribution_stream(checkouts: DataFrame, clicks: DataFrame, users: Dat
     ``available_now`` processes what has arrived and stops, for backfills.
     """
     pairs = attribution_pairs(checkouts, clicks, users, products, lookback, delay)
-    table = VersionedTable(checkouts.sparkSession, table_root)
     writer = (pairs.writeStream.queryName(query_name).option("checkpointLocation", checkpoint)
-              .foreachBatch(AttributionMerge(table, scope)))
+              .foreachBatch(AttributionMerge(table_root, scope)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 
-def attribution_table_rows(table_root: str, spark) -> DataFrame:
-    """The published fourteen columns of the stream's keyed table (helpers hidden)."""
-    from touchpoint.plans.reports import published
-    return published(VersionedTable(spark, table_root).read())
+def attribution_table_rows(table_root: str, spark: SparkSession, scope: str = "checkout") -> DataFrame:
+    """The published fourteen columns of the job's result table (helpers hidden), one row for each checkout."""
+    rows = live_table(spark, table_root, scope).read()
+    if scope == "user":
+        # Copies of a checkout may have been matched and unmatched; the credited row stands.
+        rows = rows.groupBy("checkout_id").agg(F.min(F.struct(F.isnull("click_timestamp"), F.struct(*_RESULT).alias("row"))).alias("one")).select("one.row.*")
+    return published(rows)
+
+
+def correct_live_table(table_root: str, checkouts: DataFrame, clicks: DataFrame, users: DataFrame, products: DataFrame) -> int | None:
+    """Upsert the attribution of ``checkouts`` by all ``clicks`` into the live table, where it differs from what is there.
+
+    Run it every night over the checkouts that late events can have changed, or over all.  Returns the table's
+    version; a run that finds nothing to correct makes no new one.
+    """
+    full = project_attribution(credit_first_click(enriched_checkouts(checkouts, users, products), clicks), extra=("ingested_at", "click_id"))
+    full = full.withColumn("click_user_id", F.when(F.col("click_timestamp").isNotNull(), F.col("user_id")))
+    table = live_table(checkouts.sparkSession, table_root)
+    return table.upsert(changed_attributions(table.read(STORED), full).drop("change"))
 
 
 def dropped_late_rows(query: StreamingQuery) -> int:
