@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
-from touchpoint.plans.attribution import (LOOKBACK, SHORT_LOOKBACK, attributed_per_checkout,
-                                          credit_first_click, enriched_checkouts, inputs_for)
+from touchpoint.operators.touches import CHECKOUT, OPENS, so_far, touch_events
+from touchpoint.plans.attribution import (LOOKBACK, SHORT_LOOKBACK, attributed_per_checkout, credit_first_click,
+                                          enriched_checkouts, inputs_for, project_attribution)
 from touchpoint.session import stored
 from touchpoint.sources.tables import Tables
 
@@ -248,3 +249,39 @@ def payment_failure_rate_by_method(spark: SparkSession, tables_dir: str) -> Data
             .agg(F.count("*").alias("checkouts"),
                  F.count_if(F.col("payment_status") == F.lit("Failed")).alias("failed"))
             .withColumn("failure_rate", (F.col("failed") / F.col("checkouts")).cast(DoubleType())))
+
+
+def multi_touch_attribution(spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK) -> DataFrame:
+    """What each source earns if the first click, the last click or all clicks before a checkout share the credit.
+
+    Credit is the checkout and its revenue.  No pair of click and checkout is built: what a click gets of all
+    checkouts it touches is the difference of a running total (see ``operators/touches.py``).
+    """
+    t = Tables(spark, tables_dir)
+    enriched = enriched_checkouts(t.checkouts, t.users, t.products, columns=inputs_for(("total_amount",)))
+    checkouts = project_attribution(enriched, columns=("user_id", "checkout_timestamp", "total_amount"))
+    checkouts = checkouts.select("user_id", "checkout_timestamp", F.coalesce("total_amount", F.lit(0).cast("decimal(6,2)")).alias("revenue"))
+    events = touch_events(checkouts, t.ad_clicks, lookback)
+    share = F.when((F.col("_kind") == CHECKOUT) & (F.col("touches") > 0), 1 / F.col("touches"))
+    events = events.withColumns({
+        "_count": F.count(share).over(so_far()), "_shares": F.coalesce(F.sum(share).over(so_far()), F.lit(0.0)),
+        "_revenue": F.coalesce(F.sum(share * F.col("revenue").cast("double")).over(so_far()), F.lit(0.0))})
+    sign = F.when(F.col("_kind") == OPENS, -1).otherwise(1)
+    none, nothing = F.lit(0), F.lit(0).cast("decimal(6,2)")
+
+    def credit(source, touched, first, last, shares, first_revenue, last_revenue, revenue_shares):
+        return F.struct(source.alias("source"), touched.cast("long").alias("touched"), first.alias("first"), last.alias("last"),
+                        shares.cast("double").alias("shares"), first_revenue.alias("first_revenue"),
+                        last_revenue.alias("last_revenue"), revenue_shares.cast("double").alias("revenue_shares"))
+
+    of_checkout = F.array(credit(F.col("first_touch.source"), none, F.lit(1), none, none, F.col("revenue"), nothing, none),
+                          credit(F.col("last_touch.source"), none, none, F.lit(1), none, nothing, F.col("revenue"), none))
+    of_click = F.array(credit(F.col("source"), sign * F.col("_count"), none, none, sign * F.col("_shares"), nothing, nothing,
+                              sign * F.col("_revenue")))
+    credits = (events.filter((F.col("_kind") != CHECKOUT) | (F.col("touches") > 0))
+               .select(F.inline(F.when(F.col("_kind") == CHECKOUT, of_checkout).otherwise(of_click))))
+    return (credits.groupBy("source")
+            .agg(F.sum("touched").alias("_touched"), F.sum("first").alias("first_checkouts"), F.sum("last").alias("last_checkouts"),
+                 F.sum("shares").alias("linear_checkouts"), F.sum("first_revenue").cast("decimal(16,2)").alias("first_revenue"),
+                 F.sum("last_revenue").cast("decimal(16,2)").alias("last_revenue"), F.sum("revenue_shares").alias("linear_revenue"))
+            .filter("_touched > 0").drop("_touched"))

@@ -22,6 +22,7 @@ from touchpoint.functions.money import profit, to_money, total_amount
 from touchpoint.operators.dedup import first_arrival
 from touchpoint.operators.enrich import enrich
 from touchpoint.operators.interval import earliest_within, pairs_within
+from touchpoint.operators.touches import CHECKOUT, touch_events
 from touchpoint.schemas import ATTRIBUTION_COLUMNS
 from touchpoint.sources.tables import Tables
 
@@ -210,19 +211,14 @@ def checkout_click_pairs(spark: SparkSession, tables_dir: str, lookback: str = L
 def candidate_click_histogram(spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK) -> DataFrame:
     """How many enriched checkouts had 0, 1, 2, ... candidate clicks, and how many had tied first clicks.
 
-    Pairs are counted per (checkout, click instant) and then per checkout;
-    both aggregations are partial, so the pairs of a heavy clicker are folded
-    into counts inside the join's own tasks.
+    Candidates are counted by running totals, so no pair is built.
     """
-    pairs = checkout_click_pairs(spark, tables_dir, lookback)
-    per_instant = (pairs.groupBy("checkout_id", "click_timestamp")
-                   .agg(F.count("click_id").alias("n")))
-    per_checkout = (per_instant.groupBy("checkout_id")
-                    .agg(F.sum("n").alias("candidates"),
-                         F.min(F.struct("click_timestamp", "n")).alias("first")))
-    return (per_checkout.groupBy("candidates")
-            .agg(F.count("*").alias("checkouts"),
-                 F.count_if(F.col("first.n") >= 2).alias("tied_first")))
+    t = Tables(spark, tables_dir)
+    enriched = enriched_checkouts(t.checkouts, t.users, t.products, columns=("checkout_timestamp",)).select(
+        "checkout_id", "user_id", "checkout_timestamp")
+    events = touch_events(enriched, t.ad_clicks, lookback, ties=True).filter(F.col("_kind") == CHECKOUT)
+    return (events.groupBy(F.col("touches").alias("candidates"))
+            .agg(F.count("*").alias("checkouts"), F.count_if(F.col("first_touch.ties") >= 2).alias("tied_first")))
 
 
 # ---------------------------------------------------------------- writers
