@@ -1,8 +1,9 @@
 """Byte-level BPE: token ids of texts, and the bytes of token ids.
 
 The ranks come from a file in tiktoken's format, which Spark sends to the machines. Long texts are
-encoded piece by piece, cut where a white-space character follows another one: the split pattern
-never matches across such a place, so the ids are those of the whole text.
+encoded piece by piece, cut where white space follows other text: the split pattern never matches
+across such a place, so the ids are those of the whole text. A long run of white space is one match of
+the pattern, less its last character if text follows, and is encoded as such without searching it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECE_CHARACTERS = 1 << 16
 
 _BOUNDARY = regex.compile(r"(?<=\S)(?=\s)")
+_LONG_SPACE = regex.compile(r"\s{4096,}+")
 _SLICE = 1 << 20
 
 
@@ -45,7 +47,13 @@ def pieces(text: str, size: int = PIECE_CHARACTERS) -> Iterator[str]:
 
 
 def _ids(text: str, coder: tiktoken.Encoding) -> np.ndarray:
-    return np.concatenate([np.asarray(coder.encode_ordinary(piece), np.int32) for piece in pieces(text)])
+    found, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        found += map(coder.encode_ordinary, pieces(text[start : run.start()]))
+        start = run.end() - (run.end() < len(text))
+        found.append(coder._encode_single_piece(text[run.start() : start]))
+    found += map(coder.encode_ordinary, pieces(text[start:]))
+    return np.concatenate([np.asarray(ids, np.int32) for ids in found])
 
 
 def encode(docs: DataFrame, rank_file: str) -> DataFrame:

@@ -8,6 +8,8 @@ their mark, and tables with aligned columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -43,6 +45,11 @@ ENDS = {
     "optgroup": (("option", "optgroup"), ("select",)),
 } | dict.fromkeys(SPACED | {"div", "hr", "form", "address"}, (("p",), ("td", "th", "li", "div", "table", "body")))
 
+#: Elements whose end tags reach out of a cell; all others end at the cell they stand in.
+OF_TABLE = frozenset("tr table tbody thead tfoot".split())
+#: Browsers let a cell span no more columns and rows than these.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
+
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
@@ -68,38 +75,50 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
+        #: Where the open elements of each tag stand in `open`, outermost first.
+        self.depths: dict[str, list[int]] = defaultdict(list)
+
+    def _close(self, depth: int) -> None:
+        """End the open elements from `depth` on."""
+        for element in self.open[depth:]:
+            self.depths[element.tag].pop()
+        del self.open[depth:]
+
+    def _innermost(self, tags: tuple[str, ...]) -> int:
+        return max([0, *(self.depths[tag][-1] for tag in tags if self.depths[tag])])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "head" and tag not in OF_HEAD:
-            self.open.pop()
+            self._close(len(self.open) - 1)
         ended, within = ENDS.get(tag, ((), ()))
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in within or not ended:
-                break
-            if self.open[depth].tag in ended:
-                del self.open[depth:]
+        if still_open := [self.depths[t] for t in ended if self.depths[t]]:
+            limit = self._innermost(within)
+            if inside := [depths[bisect_right(depths, limit)] for depths in still_open if depths[-1] > limit]:
+                self._close(min(inside))
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
         if tag not in EMPTY:
+            self.depths[tag].append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         """Only within a drawing does the slash end an element."""
         self.handle_starttag(tag, attrs)
-        if tag not in EMPTY and any(element.tag == "svg" for element in self.open):
-            self.open.pop()
+        if tag not in EMPTY and self.depths["svg"]:
+            self._close(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                return
-            if self.open[depth].tag in ("td", "th", "table") and tag not in ("tr", "table", "tbody", "thead", "tfoot"):
-                return
+        if self.open[-1].tag == tag and len(self.open) > 1:
+            self.depths[tag].pop()
+            self.open.pop()
+            return
+        depth = self._innermost((tag,))
+        if depth and (tag in OF_TABLE or depth >= self._innermost(("td", "th", "table"))):
+            self._close(depth)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
-            self.open.pop()
+            self._close(len(self.open) - 1)
         if self.open[-1].tag == "textarea" and not self.open[-1].children:
             data = data.removeprefix("\n")
         self.open[-1].children.append(data)
@@ -144,19 +163,43 @@ class Lines:
         return "\n".join(self.done).strip("\n")
 
 
-def _aligned(rows: list[list[str]]) -> list[str]:
-    """Rows of cells as lines; the columns are as wide as their widest cell."""
-    cells = [[cell.split("\n") for cell in row] for row in rows]
-    widths: list[int] = []
-    for row in cells:
-        widths += [0] * (len(row) - len(widths))
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], *map(len, cell))
+def _number(element: Element, attribute: str, otherwise: int) -> int:
+    found = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute) or "")
+    return int(found[1]) if found else otherwise
+
+
+def _aligned(rows: list[list[tuple[Element, str]]]) -> list[str]:
+    """Rows of cells as lines; the columns are as wide as their widest cell.
+
+    A cell may span several columns, or rows, below which other cells move to the right.
+    """
+    placed, taken = [], defaultdict(int)
+    for number, row in enumerate(rows):
+        column, line = 0, []
+        for cell, text in row:
+            while taken[column] > number:
+                column += 1
+            across = min(max(_number(cell, "colspan", 1), 1), MOST_COLUMNS)
+            down = _number(cell, "rowspan", 1) or MOST_ROWS
+            line.append((column, column + across, text.split("\n")))
+            for k in range(column, column + across):
+                taken[k] = number + min(down, MOST_ROWS)
+            column += across
+        placed.append(line)
+    widths = [0] * max((end for line in placed for _, end, _ in line), default=0)
+    for start, end, text in sorted((cell for line in placed for cell in line), key=lambda cell: cell[1] - cell[0]):
+        room = sum(widths[start:end]) + 2 * (end - start - 1)
+        widths[end - 1] += max(0, max(map(len, text)) - room)
+    left = [0]
+    for width in widths:
+        left.append(left[-1] + width + 2)
     lines = []
-    for row in cells:
-        for k in range(max(map(len, row), default=0)):
-            parts = [(cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths, strict=False)]
-            lines.append("  ".join(parts).rstrip())
+    for line in placed:
+        for k in range(max((len(text) for *_, text in line), default=0)):
+            filled = ""
+            for start, _, text in line:
+                filled = filled.ljust(left[start]) + (text[k] if k < len(text) else "")
+            lines.append(filled.rstrip())
     return lines
 
 
@@ -200,9 +243,9 @@ def rendered(root: Element) -> str:
             if tag in SPACED or tag in LINED:
                 page.end(tag in SPACED and not (tag in ("ul", "ol") and lists))
             if tag in ("ul", "ol"):
-                lists.append([tag == "ol", 0])
+                lists.append([tag == "ol", _number(node, "start", 1) - 1])
             elif tag == "li" and lists:
-                lists[-1][1] += 1
+                lists[-1][1] = _number(node, "value", lists[-1][1] + 1)
                 page.mark = "  " * (len(lists) - 1) + (f"{lists[-1][1]}. " if lists[-1][0] else "- ")
             elif tag in ("pre", "textarea"):
                 as_is += 1
@@ -218,7 +261,7 @@ def rendered(root: Element) -> str:
             todo.extend((child, False) for child in reversed(_shown(node)))
             continue
         if tag in ("td", "th") and in_table:
-            tables[-1][-1].append(pages.pop().text())
+            tables[-1][-1].append((node, pages.pop().text()))
             continue
         if tag in ("ul", "ol"):
             lists.pop()
@@ -242,7 +285,11 @@ def page_text(html: str) -> str:
 
 
 def with_page_text(pages: DataFrame) -> DataFrame:
-    """Add `text` to `pages` (html), replacing a column of that name; null stays null."""
+    """Add `text` to `pages` (html), replacing a column of that name.
+
+    Null stays null, and an empty page has an empty text. Pages are taken whole, in time that grows with their
+    length; repeated rows come back as often as they come.
+    """
     kept = [c for c in pages.columns if c != "text"]
     out = pages.select(*kept, F.lit(None).cast("string").alias("text"))
 
