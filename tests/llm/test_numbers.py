@@ -112,8 +112,9 @@ def test_personal_values_in_many_forms(kind, value, form):
 
 def test_pseudonyms_of_dates_differ():
     days = [f"{a}/{b}/2001" for a in range(1, 32) for b in range(1, 32) if min(a, b) <= 12]
-    days += [f"{a:02}/{b:02}/2001" for a in range(1, 10) for b in range(1, 10)]
-    assert len({pseudonyms.pseudonymized(day, b"key")[0] for day in days}) == len(days)
+    padded = [f"{a:02}/{b:02}/2001" for a in range(1, 10) for b in range(1, 10)]
+    for written in (days, padded):
+        assert len({pseudonyms.pseudonymized(day, b"key")[0] for day in written}) == len(written)
 
 
 def test_what_is_no_personal_value_stays():
@@ -179,3 +180,18 @@ def test_severity_rises_with_the_grade():
     assert len(model.thresholds) == 2 and model.thresholds[0] < model.thresholds[1]
     score = np.bincount(pairs[0], model.weights[pairs[1]], len(grades))
     assert ((score[:, None] > model.thresholds).sum(axis=1) == grades).mean() > 0.95
+
+
+def test_a_day_has_one_pseudonym_in_all_notations():
+    # days made up for the test
+    for day in (date(2001, 3, 4), date(1999, 12, 31), date(1985, 7, 4)):
+        written = ["{0:%Y-%m-%d}", "{0:%Y/%m/%d}", "{0:%d.%m.%Y}", "{0.year}/{0.month}/{0.day}", "{0.day}/{0.month}/{0.year}"]
+        found = {tuple(sorted(map(int, re.split("[-/.]", pseudonyms.pseudonymized(w.format(day), b"key")[0])))) for w in written}
+        assert len(found) == 1 and tuple(sorted((day.year, day.month, day.day))) not in found
+
+
+@pytest.mark.parametrize("number", ["020 7946 0958", "01 23 45 67 89", "030 123456", "0171/1234567"])
+def test_national_phone_numbers(number):
+    found, counts = pseudonyms.pseudonymized(f"call {number}.", b"key")
+    assert counts["phone"] == 1 and number not in found
+    assert re.sub(r"\d", "9", found) == re.sub(r"\d", "9", f"call {number}.") and found[5] == "0"

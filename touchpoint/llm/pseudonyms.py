@@ -41,7 +41,9 @@ _ABROAD = (
     rf"\+(?:(?:1|7|44|9[012])(?: ?\(0\))?{_NEXT}{{10}}|(?:27|3[34]|4[18]|61|351|380|420)(?: ?\(0\))?{_NEXT}{{9}}"
     rf"|\d{_NEXT}{{7,14}})"
 )
-_DATE = r"(?:19|20)\d\d(?P<mark>[-/.])\d\d(?P=mark)\d\d|\d{1,2}(?P<sign>[-/.])\d{1,2}(?P=sign)(?:19|20)\d\d"
+_DATE = r"(?:19|20)\d\d(?:(?P<mark>[-/.])\d\d(?P=mark)\d\d|(?P<slash>[-/])\d{1,2}(?P=slash)\d{1,2})|\d{1,2}(?P<sign>[-/.])\d{1,2}(?P=sign)(?:19|20)\d\d"
+#: Without one: nine to eleven digits in groups, the first of which is a 0.
+_NATIONAL = r"0(?=(?:[ /-]?\d){8,10}(?![ /-]?\d))\d{1,4}(?:[ /-]\d{2,8}){1,4}"
 _FOUND = re.compile(
     r"(?<![\w.+%-])(?P<mail>[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,})"
     r"|(?<![\w.-])(?:(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)"
@@ -50,7 +52,7 @@ _FOUND = re.compile(
     r"|(?P<card>\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5}|\d{13,19})(?!\d)"
     r"|(?P<ssn>\d{3}(?P<dash>[ -])\d\d(?P=dash)\d{4})(?![ -]?\d)"
     r"|(?P<phone>(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-    rf"|{_ABROAD}|[2-9]\d\d[2-9]\d{{6}}))(?!\d))",
+    rf"|{_ABROAD}|{_NATIONAL}|[2-9]\d\d[2-9]\d{{6}}))(?!\d))",
     re.ASCII,
 )
 _AMERICAN = re.compile(r"[2-9]\d\d[2-9]\d{6}", re.ASCII)
@@ -126,10 +128,10 @@ def _ip(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str:
-    """The country code stays, and so does a 0 in parentheses behind it."""
+    """The country code stays, and so does a 0 in parentheses behind it or at the start."""
     digits = re.sub(r"\D", "", text)
-    code = re.match(_CALLING, digits)[0] if text[0] == "+" else ""
-    if code and re.match(rf"\+(?:{_CALLING}) ?\(0\)", text):
+    code = re.match(_CALLING, digits)[0] if text[0] == "+" else "0" if text[0] == "0" else ""
+    if text[0] == "+" and re.match(rf"\+(?:{_CALLING}) ?\(0\)", text):
         code += "0"
     return _refilled(text, code + _permuted_among(_AMERICAN, digits[len(code) :], key, "phone"))
 
@@ -154,34 +156,28 @@ def _iban(text: str, key: bytes) -> str | None:
 
 
 def _permuted_day(day: date, key: bytes) -> date:
+    """Another calendar day, up to the 12th of a month if `day` is, so that it can be read in as many ways."""
     side = math.isqrt(DAYS) + 1
-    number = permuted((day - FIRST_DAY).days, side, side, key, "date")
-    while number >= DAYS:
+    number = (day - FIRST_DAY).days
+    while True:
         number = permuted(number, side, side, key, "date")
-    return FIRST_DAY + timedelta(number)
+        if number < DAYS and ((new := FIRST_DAY + timedelta(number)).day <= 12) == (day.day <= 12):
+            return new
 
 
 def _date(text: str, key: bytes) -> str | None:
-    """A date that could be read day first or month first becomes another such date, and one of a single reading keeps it."""
+    """The same calendar day becomes the same other day in every notation. What can be read both ways is read day first."""
     parts = re.split(r"[-/.]", text)
     year_first = len(parts[0]) == 4
     month_first = not year_first and int(parts[1]) > 12
     year, month, day = parts if year_first else (parts[2], *parts[:2]) if month_first else parts[::-1]
     try:
-        new = date(int(year), int(month), int(day))
+        new = _permuted_day(date(int(year), int(month), int(day)), key)
     except ValueError:
         return None
-    if year_first:
-        return _permuted_day(new, key).strftime(f"%Y{text[4]}%m{text[4]}%d")
-    either = new.day <= 12
-    while True:
-        new = _permuted_day(new, key)
-        # one digit stays one digit
-        if (new.day <= 12) == either and (len(month) > 1 or new.month < 10) and (len(day) > 1 or new.day < 10):
-            break
-    day, month = f"{new.day:0{len(day)}}", f"{new.month:0{len(month)}}"
-    mark = text[len(parts[0])]
-    return mark.join([month, day, str(new.year)] if month_first else [day, month, str(new.year)])
+    # without leading zeros if there were none
+    day, month, year = f"{new.day:0{len(day)}}", f"{new.month:0{len(month)}}", str(new.year)
+    return text[len(parts[0])].join([year, month, day] if year_first else [month, day, year] if month_first else [day, month, year])
 
 
 def _refilled(text: str, digits: str) -> str:
@@ -212,7 +208,8 @@ def pseudonymized(text: str, key: bytes) -> tuple[str, dict[str, int]]:
 def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
     """`docs` with pseudonyms in `text`, and with `replaced`, their number by kind; a column of that name is replaced.
 
-    Numbers that fail their check, and dates that no calendar has, are no personal values and stay. A null text stays null.
+    Numbers that fail their check, and dates that no calendar has, are no personal values and stay. A null text stays null and an empty one
+    empty; long texts are taken whole, and repeated rows come back as often as they come.
     """
     kept = [c for c in docs.columns if c != "replaced"]
     out = docs.select(*kept, F.lit(None).cast("struct<" + ",".join(f"{k}:int" for k in KINDS) + ">").alias("replaced"))
