@@ -18,6 +18,8 @@ from touchpoint.llm import (byte_pairs, collocations, decision_list, decontamina
                             pseudonyms, repeated_passages, secret_ledger, severity, simhash_dedup, text_statistics)
 from touchpoint.sources.tables import table_path
 
+#: Spark setting with the path of the ledger that scans for secrets keep, so that known texts are not scanned again.
+SECRET_LEDGER = "spark.touchpoint.secretLedger"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -51,10 +53,16 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def scanned(docs: DataFrame) -> DataFrame:
+    """The ledger of the secrets in `docs`: the one that the setting SECRET_LEDGER names, brought up to date, or a new one."""
+    path = docs.sparkSession.conf.get(SECRET_LEDGER, None)
+    return secret_ledger.kept_ledger(docs, path) if path else secret_ledger.updated_ledger(docs)
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document by kind, with the digest of the three basic kinds' spans and the list of all spans."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    found = secret_ledger.secret_spans(docs, secret_ledger.updated_ledger(docs)).drop("text")
+    found = secret_ledger.secret_spans(docs, scanned(docs)).drop("text")
     of_kind = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(

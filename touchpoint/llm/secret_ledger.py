@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -111,6 +112,22 @@ def updated_ledger(docs: DataFrame, ledger: DataFrame | None = None, rules: tupl
     return ledger.unionByName(stored(scan(docs, ledger, rules), "ledger"))
 
 
+def kept_ledger(docs: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The ledger stored at `path`, which grows by what it lacks for `docs`; it begins empty if nothing is there.
+
+    One scan at a time may add to it. A scan that was broken off leaves it as it was.
+    """
+    spark = docs.sparkSession
+    try:
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ledger = empty_ledger(spark)
+    scan(docs, ledger, rules).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+
+
 def _found(ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """(blob, start, kind_order, kind, end) of what the rules in force have found."""
     names, kinds = ([F.lit(getattr(rule, part)) for rule in rules] for part in ("name", "kind"))
