@@ -39,7 +39,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with a placeholder for every secret."""
-    return _counted(secret_ledger.without_secrets(docs, secret_ledger.updated_ledger(docs)))
+    return _counted(secret_ledger.without_secrets(docs, jobs.scanned(docs)))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
