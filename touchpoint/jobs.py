@@ -7,7 +7,7 @@ from touchpoint.plans import (analytics, attribution, behaviour, delivery, dimen
 
 _MODULES = (attribution, reports, analytics, behaviour, messages, dimensions, intake, delivery, store, stream_replay,
             live)
-_NOT_JOBS = {"write_backfill", "write_day", "refresh_dimension_tables", "write_merged_attribution",
+_NOT_JOBS = {"write_backfill", "write_day", "refresh_dimension_tables", "write_merged_attribution", "write_price_restatement",
              "attribution_table", "live_product_enrichment", "attribution_for_day", "replay_attribution",
              "batch_watermarks", "mark_late", "flag_replay", "replayed_streams", "merge_attribution",
              "merge_outcomes", "repeat_report", "daily_by", "timed", "published", "trailing_window",

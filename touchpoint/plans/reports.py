@@ -26,7 +26,7 @@ SPAN = "1 hour"
 TOP_K = 10
 
 
-def _instant(as_of) -> Column:
+def instant(as_of) -> Column:
     if as_of is None:
         return F.current_timestamp()
     if isinstance(as_of, Column):
@@ -50,7 +50,7 @@ def attribution_table(spark: SparkSession, tables_dir: str, view_name: str | Non
 
 def trailing_window(df: DataFrame, as_of=None, span: str = SPAN) -> DataFrame:
     """Rows with ``checkout_timestamp >= as_of - span``; inclusive, no upper bound."""
-    return df.filter(F.col("checkout_timestamp") >= _instant(as_of) - F.expr(f"INTERVAL {span}"))
+    return df.filter(F.col("checkout_timestamp") >= instant(as_of) - F.expr(f"INTERVAL {span}"))
 
 
 def is_failed_payment() -> Column:
@@ -111,20 +111,29 @@ def revenue_profit_series_of(df: DataFrame, as_of=None) -> DataFrame:
         F.col("profit").cast(DoubleType()).alias("profit"), "checkout_timestamp")
 
 
+def snapshot_rows(df: DataFrame, *more: str) -> DataFrame:
+    """The labels that the count panels group by, and how many rows (``n``) have them."""
+    return df.select(*more, "source", "category", "gender",
+                     F.when(is_failed_payment(), F.col("payment_description")).alias("failure"),
+                     F.lit(1).cast("bigint").alias("n"))
+
+
 def dashboard_snapshot_of(df: DataFrame, as_of=None, k: int = TOP_K) -> DataFrame:
-    """One refresh of the four count panels at a single instant, as (report, label, count).
+    """One refresh of the four count panels at a single instant, as (report, label, count)."""
+    return snapshot_of_counts(snapshot_rows(trailing_window(df, as_of)), k)
+
+
+def snapshot_of_counts(window: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The four count panels from rows of ``snapshot_rows``.
 
     All four panels come from one scan and one aggregation over grouping
     sets (source, category, gender, failure reason), so a refresh reads the
     trailing hour once however many panels it feeds.  The category panel's
     top-k is then ranked among the few aggregated category rows.
     """
-    window = trailing_window(df, as_of).select(
-        "source", "category", "gender",
-        F.when(is_failed_payment(), F.col("payment_description")).alias("failure"))
     labels = ["source", "category", "gender", "failure"]
     counts = window.groupingSets([[c] for c in labels], *labels).agg(
-        F.grouping_id().alias("_set"), *[F.count(c).alias(f"_n_{c}") for c in labels])
+        F.grouping_id().alias("_set"), *[F.sum(F.when(F.col(c).isNotNull(), F.col("n")).otherwise(0)).alias(f"_n_{c}") for c in labels])
     # grouping_id has a bit per column, set when the column is not grouped (first column highest).
     set_ids = {c: (1 << len(labels)) - 1 - (1 << (len(labels) - 1 - i)) for i, c in enumerate(labels)}
     report = label = count = None
