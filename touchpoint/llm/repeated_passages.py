@@ -157,7 +157,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns doc, text_key, kept (the bytes that stay) and spans (what goes: start and end in bytes of
     UTF-8). A stretch goes if a document with a smaller doc_id has it too; a null doc_id is greater
-    than all others, and rows of one doc_id don't count against each other. Of equal texts only the one
+    than all others below 2**62, and each text without an id is a document of its own. Rows of one doc_id don't count against each other. Of equal texts only the one
     with the least doc_id is compared and returned: see `first_copies`.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -195,13 +195,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     )
 
 
-def _order(doc_id: str | Column) -> Column:
-    return F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
+#: Rows without an id are numbered from here on, by their texts.
+_UNNAMED = 1 << 62
+
+
+def _order(text: Column) -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(_UNNAMED))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", _order("doc_id").alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    return docs.select("doc_id", _order(text).alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
 def first_copies(docs: DataFrame) -> DataFrame:
