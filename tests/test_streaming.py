@@ -8,8 +8,12 @@ Step  checkouts (id user time)          clicks (id user time)              the j
 """
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from golden import checkouts, clicks, products, users
+from touchpoint.plans.attribution import attribute_checkouts
+from touchpoint.plans.stream_replay import shared_watermarks
 from touchpoint.schemas import AD_CLICKS, CHECKOUTS
 from touchpoint.streaming.attribution import (STORED, attribution_table_rows, dropped_late_rows, live_table,
                                               start_attribution_stream)
@@ -61,14 +65,23 @@ def test_ordered_delivery(spark, tmp_path, scope):
     assert final.columns[0] == "checkout_id" and len(final.columns) == 14
 
 
+def _passing_sparks_filter(checkouts_, clicks_):
+    """Rows that Spark's stateful operators let pass: above the watermark of the batch before theirs."""
+    marks = shared_watermarks(clicks_, checkouts_)
+    before = marks.select("batch_hour", F.lag("watermark").over(Window.orderBy("batch_hour")).alias("passed"))
+
+    def passing(df, time):
+        rows = df.filter(F.col(time).isNotNull()).withColumn("batch_hour", F.date_trunc("hour", "ingested_at")).join(before, "batch_hour")
+        return rows.filter(F.col("passed").isNull() | (F.col(time) > F.col("passed"))).select(*df.columns)
+
+    return passing(checkouts_, "checkout_timestamp"), passing(clicks_, "click_timestamp")
+
+
 @pytest.mark.parametrize("scope", ["checkout", "user"])
 def test_hourly_delivery_equals_the_replay(spark, sf_dir, tmp_path, scope):
-    """The real job, fed one ingestion hour per micro-batch, ends where the batch replay says."""
+    """The real job, fed one ingestion hour per micro-batch, ends where the batch attribution of the rows it accepts does."""
     import datetime as dt
 
-    from pyspark.sql import functions as F
-
-    from touchpoint.plans.stream_replay import replay_attribution
     from touchpoint.sources.tables import Tables
 
     t = Tables(spark, sf_dir)
@@ -104,8 +117,7 @@ def test_hourly_delivery_equals_the_replay(spark, sf_dir, tmp_path, scope):
     q.awaitTermination(600)
     assert q.exception() is None
     got = attribution_table_rows(str(tmp_path / "table"), spark, scope)
-    # Spark filters late rows against the previous batch's watermark (at or below it).
-    want = replay_attribution(sliced["clicks"], sliced["checkouts"], t.users, t.products, scope, spark_rule=True)
+    want = attribute_checkouts(*_passing_sparks_filter(sliced["checkouts"], sliced["clicks"]), t.users, t.products, scope)
     from touchpoint.plans.reports import published
     want = published(want)
     assert got.count() > (100 if scope == "checkout" else 30)

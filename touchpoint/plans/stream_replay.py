@@ -34,13 +34,8 @@ def _hour(col: str):
     return F.date_trunc("hour", col)
 
 
-def batch_watermarks(streams: dict[str, tuple[DataFrame, str]], delay: str = DELAY, lag: int = 0) -> DataFrame:
-    """Per batch hour: the shared watermark in force before that batch (null before all streams start).
-
-    ``lag=1`` gives instead the watermark of the batch before, which is what
-    Spark's stateful operators filter late rows against (their eviction uses
-    the current one).
-    """
+def batch_watermarks(streams: dict[str, tuple[DataFrame, str]], delay: str = DELAY) -> DataFrame:
+    """Per batch hour: the shared watermark in force before that batch (null before all streams start)."""
     per_hour = None
     for name, (df, time_col) in streams.items():
         h = (df.groupBy(_hour("ingested_at").alias("batch_hour"))
@@ -52,26 +47,21 @@ def batch_watermarks(streams: dict[str, tuple[DataFrame, str]], delay: str = DEL
     all_started = F.lit(True)
     for s in seen:
         all_started = all_started & s.isNotNull()
-    current = per_hour.select("batch_hour", F.when(all_started, shared - F.expr(f"INTERVAL {delay}"))
-                              .alias("watermark"))
-    if lag == 0:
-        return current
-    return current.select("batch_hour", F.lag("watermark", lag).over(Window.orderBy("batch_hour")).alias("watermark"))
+    return per_hour.select("batch_hour", F.when(all_started, shared - F.expr(f"INTERVAL {delay}")).alias("watermark"))
 
 
-def mark_late(df: DataFrame, time_col: str, watermarks: DataFrame, inclusive: bool = False) -> DataFrame:
-    """Add ``late`` (event time below the batch's watermark; at or below if ``inclusive``) and ``null_time``."""
+def mark_late(df: DataFrame, time_col: str, watermarks: DataFrame) -> DataFrame:
+    """Add ``late`` (event time below the batch's watermark) and ``null_time``."""
     marked = df.withColumn("batch_hour", _hour("ingested_at")).join(F.broadcast(watermarks), "batch_hour", "left")
-    behind = F.col(time_col) <= F.col("watermark") if inclusive else F.col(time_col) < F.col("watermark")
     return (marked.withColumn("null_time", F.col(time_col).isNull())
-            .withColumn("late", F.coalesce(behind, F.lit(False)))
+            .withColumn("late", F.coalesce(F.col(time_col) < F.col("watermark"), F.lit(False)))
             .drop("batch_hour", "watermark"))
 
 
-def shared_watermarks(clicks: DataFrame, checkouts: DataFrame, delay: str = DELAY, lag: int = 0) -> DataFrame:
+def shared_watermarks(clicks: DataFrame, checkouts: DataFrame, delay: str = DELAY) -> DataFrame:
     """The stored ``batch_watermarks`` of both event tables replayed together."""
     return stored(batch_watermarks({"clicks": (clicks, "click_timestamp"),
-                                    "checkouts": (checkouts, "checkout_timestamp")}, delay, lag), "watermarks")
+                                    "checkouts": (checkouts, "checkout_timestamp")}, delay), "watermarks")
 
 
 def replayed_streams(tables: Tables, delay: str = DELAY) -> tuple[DataFrame, DataFrame]:
@@ -79,17 +69,10 @@ def replayed_streams(tables: Tables, delay: str = DELAY) -> tuple[DataFrame, Dat
     return flag_replay(tables.ad_clicks, tables.checkouts, delay)
 
 
-def flag_replay(clicks: DataFrame, checkouts: DataFrame, delay: str = DELAY,
-                spark_rule: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Late and null_time flags for both event tables replayed together.
-
-    By default a row is late when its event time is below the watermark in
-    force before its batch.  ``spark_rule`` applies Spark's own filter
-    instead: at or below the watermark of the previous batch.
-    """
-    wm = shared_watermarks(clicks, checkouts, delay, lag=1 if spark_rule else 0)
-    return (mark_late(clicks, "click_timestamp", wm, spark_rule),
-            mark_late(checkouts, "checkout_timestamp", wm, spark_rule))
+def flag_replay(clicks: DataFrame, checkouts: DataFrame, delay: str = DELAY) -> tuple[DataFrame, DataFrame]:
+    """Late and null_time flags for both event tables replayed together."""
+    wm = shared_watermarks(clicks, checkouts, delay)
+    return mark_late(clicks, "click_timestamp", wm), mark_late(checkouts, "checkout_timestamp", wm)
 
 
 def _accepted(df: DataFrame) -> DataFrame:
@@ -135,9 +118,9 @@ def stream_click_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_attribution(clicks: DataFrame, checkouts: DataFrame, users: DataFrame, products: DataFrame,
-                       scope: str = "checkout", spark_rule: bool = False) -> DataFrame:
+                       scope: str = "checkout") -> DataFrame:
     """Final keyed table of the continuous job after replaying the two event tables."""
-    flagged_clicks, flagged_checkouts = flag_replay(clicks, checkouts, spark_rule=spark_rule)
+    flagged_clicks, flagged_checkouts = flag_replay(clicks, checkouts)
     return attribute_checkouts(_accepted(flagged_checkouts), _accepted(flagged_clicks), users, products, scope)
 
 
