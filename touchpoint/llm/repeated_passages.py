@@ -3,9 +3,10 @@
 A passage counts from LEAST bytes on. Every stretch of LEAST bytes is filed under the least hash of
 its ANCHOR_BYTES-byte substrings, so equal stretches meet, wherever they come from. Neighbouring
 stretches with one anchor form a piece. Only pieces whose anchor occurs in several documents go on;
-equal pieces become one, with the least document that holds them; if an anchor has but one piece, that
-document is the first to hold all of it. Each shard of different pieces gets a suffix array, in which the suffixes that share LEAST bytes stand together; the least document
-among them is the first to hold these bytes. What was found for a piece applies to all its copies.
+equal pieces become one, with the least document that holds them; if no other piece has a stretch of
+it, that document is the first to hold all of it. All other pieces of a shard get a suffix array, in
+which the suffixes that share LEAST bytes stand together; the least document among them is the first
+to hold these bytes. What was found for a piece applies to all its copies.
 """
 
 from __future__ import annotations
@@ -83,12 +84,33 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table({name: column[keep] for name, column in flat.items()})
 
 
+def _joined(pieces: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All pieces in one byte array, a newline after each, and where each starts."""
+    data = np.frombuffer(b"".join(piece + b"\n" for piece in pieces.to_pylist()), np.uint8)
+    return data, np.concatenate([[0], np.cumsum(pc.binary_length(pieces).to_numpy() + 1, dtype=np.int64)])
+
+
+def _meeting(pieces: pa.ChunkedArray) -> np.ndarray:
+    """Which pieces have a stretch of LEAST bytes that occurs a second time, by its hash."""
+    data, offsets = _joined(pieces)
+    stretches = np.diff(offsets) - LEAST
+    of = np.repeat(np.arange(len(pieces)), stretches)
+    start = np.arange(len(of)) + (offsets[:-1] - np.cumsum(stretches) + stretches)[of]
+    hashes = stretch_hashes(data, start, start + LEAST)
+    in_order = np.sort(hashes)
+    twice = in_order[1:][in_order[1:] == in_order[:-1]]
+    found = np.zeros(len(pieces), bool)
+    if len(twice):
+        found[of[twice[np.minimum(np.searchsorted(twice, hashes), len(twice) - 1)] == hashes]] = True
+    return found
+
+
 def _first_holders(table: pa.Table) -> pa.Table:
     """For the pieces of a shard, the stretches that a lesser document holds than some holder of the piece."""
-    anchor = table["anchor"].to_numpy()
-    _, which, counts = np.unique(anchor, return_inverse=True, return_counts=True)
-    alone = counts[which] == 1
-    lone = table.filter(pa.array(alone & (table["least"].to_numpy() < table["most"].to_numpy())))
+    _, which, counts = np.unique(table["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+    meeting = counts[which] > 1
+    meeting[meeting] = _meeting(table["piece"].filter(pa.array(meeting)))
+    lone = table.filter(pa.array(~meeting & (table["least"].to_numpy() < table["most"].to_numpy())))
     whole = pa.table(
         {
             "key": lone["key"],
@@ -97,21 +119,18 @@ def _first_holders(table: pa.Table) -> pa.Table:
             "holder": lone["least"],
         }
     )
-    return whole if alone.all() else pa.concat_tables([whole, _compared(table.filter(pa.array(~alone)))])
+    return pa.concat_tables([whole, _compared(table.filter(pa.array(meeting)))]) if meeting.any() else whole
 
 
 def _compared(table: pa.Table) -> pa.Table:
     """The same, from the suffix array of all pieces."""
-    texts = table["piece"].to_pylist()
-    sizes = np.array([len(t) for t in texts])
-    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    offsets = np.concatenate([[0], np.cumsum(sizes + 1)])
+    data, offsets = _joined(table["piece"])
     symbols = np.append(data.astype(np.int64) + 2, 0)
     symbols[offsets[1:] - 1] = 1
     order = suffix_array(symbols)
     same = common_prefixes(symbols, order)[order] >= LEAST
 
-    piece = np.repeat(np.arange(len(sizes)), sizes + 1)
+    piece = np.repeat(np.arange(len(table)), np.diff(offsets))
     holder = np.append(table["least"].to_numpy()[piece], np.iinfo(np.int64).max)[order]
     first = np.flatnonzero(~same)
     least = np.empty(len(order), np.int64)
