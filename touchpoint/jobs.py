@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from touchpoint.plans import (analytics, attribution, behaviour, delivery, dimensions, intake, live, messages,
+from touchpoint.plans import (analytics, attribution, behaviour, change_log, delivery, dimensions, intake, live, messages,
                               reports, store, stream_replay)
 
 _MODULES = (attribution, reports, analytics, behaviour, messages, dimensions, intake, delivery, store, stream_replay,
-            live)
+            change_log, live)
 _NOT_JOBS = {"write_backfill", "write_day", "refresh_dimension_tables", "write_merged_attribution", "write_price_restatement",
              "attribution_table", "live_product_enrichment", "attribution_for_day", "replay_attribution",
              "batch_watermarks", "mark_late", "flag_replay", "replayed_streams", "merge_attribution",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,14 +39,76 @@ def sessions(events: DataFrame, pause: str = VISIT_PAUSE) -> DataFrame:
             .select("user_id", "session_start", "session_end", "clicks", "checkouts", F.col("first.click.source").alias("first_source")))
 
 
-def shopping_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every visit of every user: how long it lasts, what opens it and how many purchases it brings."""
-    t = Tables(spark, tables_dir)
+def visit_events(t: Tables) -> DataFrame:
+    """Clicks and checkouts, once each, as ``sessions`` takes them."""
     clicks = first_arrival(t.ad_clicks.select("click_id", "user_id", "source", "click_timestamp", "ingested_at"), "click_id")
     checkouts = first_arrival(t.checkouts.select("checkout_id", "user_id", "checkout_timestamp", "ingested_at"), "checkout_id")
     events = (clicks.select("user_id", F.col("click_timestamp").alias("time"), F.struct("click_id", "source").alias("click"))
               .unionByName(checkouts.select("user_id", F.col("checkout_timestamp").alias("time")), allowMissingColumns=True))
-    return sessions(events.filter(F.col("user_id").isNotNull() & F.col("time").isNotNull()))
+    return events.filter(F.col("user_id").isNotNull() & F.col("time").isNotNull())
+
+
+def shopping_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every visit of every user: how long it lasts, what opens it and how many purchases it brings."""
+    return sessions(visit_events(Tables(spark, tables_dir)))
+
+
+def source_moves(events: DataFrame, pause: str = VISIT_PAUSE) -> DataFrame:
+    """How often visitors move from one source to the next: ``origin``, ``target`` and ``moves``.
+
+    Both are structs that hold a source, which may be null.  A null origin is the start of a path (a visit's first
+    click, or its first after a checkout), a null target a checkout.  Clicks after which a visit ends have no move.
+    The event before one lies in the same stretch of ``pause`` or is the last of the stretch before, which is carried
+    over, so a user with a large part of all events is spread over tasks.
+    """
+    width = interval_micros(pause)
+    event = F.struct("time", F.col("click").isNull().alias("checkout"), "click").alias("event")
+    placed = events.select("user_id", F.floor(F.unix_micros("time") / width).alias("stretch"), event)
+    carried = (placed.groupBy("user_id", "stretch").agg(F.max("event").alias("event"))
+               .select("user_id", (F.col("stretch") + 1).alias("stretch"), "event", F.lit(False).alias("own")))
+    in_order = Window.partitionBy("user_id", "stretch").orderBy("event")
+    both = placed.withColumn("own", F.lit(True)).unionByName(carried).withColumn("before", F.lag("event").over(in_order))
+    same_visit = F.unix_micros("event.time") - F.unix_micros("before.time") <= width
+    origin = F.when(same_visit & ~F.col("before.checkout"), F.struct("before.click.source"))
+    target = F.when(~F.col("event.checkout"), F.struct("event.click.source"))
+    return (both.filter("own").select(origin.alias("origin"), target.alias("target"))
+            .filter(F.col("origin").isNotNull() | F.col("target").isNotNull())
+            .groupBy("origin", "target").agg(F.count("*").alias("moves")))
+
+
+def _removal_effects(moves: pd.DataFrame) -> pd.DataFrame:
+    """What the chance of a purchase loses without each source, from the moves between all of them."""
+    text = lambda column: [value if isinstance(value, str) else None for value in column]
+    place = {name: k for k, name in enumerate(dict.fromkeys(s for s, buys in zip(text(moves["to"]), moves["buys"]) if not buys), 1)}
+    starts, buys, n = moves["starts"].to_numpy(bool), moves["buys"].to_numpy(bool), moves["moves"].to_numpy(float)
+    origin = np.where(starts, 0, [place.get(s, 0) for s in text(moves["from"])])
+    target = np.where(buys, 0, [place.get(s, 0) for s in text(moves["to"])])
+    # every step is entered once and left once
+    steps = np.bincount(target[~buys], n[~buys], len(place) + 1)
+    left = np.append(n[starts].sum(), steps[1:])
+    follow, bought = np.zeros((len(left), len(left))), np.bincount(origin[buys], n[buys], len(left)) / left
+    follow[origin[~buys], target[~buys]] = n[~buys] / left[origin[~buys]]
+    visits = np.linalg.inv(np.eye(len(left)) - follow)
+    chance = visits @ bought
+    found = pd.DataFrame({"source": list(place), "clicks": steps[1:].astype(int), "removal_effect": None, "credited_purchases": None})
+    if buys.any():
+        # a purchase is lost if its path ever comes to the source
+        effect = visits[0, 1:] / np.diag(visits)[1:] * chance[1:] / chance[0]
+        found["removal_effect"] = effect.round(6)
+        found["credited_purchases"] = (n[buys].sum() * effect / effect.sum()).round(6)
+    return found
+
+
+def source_removal_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the chance of a purchase falls if a source is taken out of all click paths, and its share of purchases.
+
+    Click paths are taken as a Markov chain over sources.  Only the counted moves between sources meet in one task: at
+    most the square of the number of sources, however many events there are.
+    """
+    moves = source_moves(visit_events(Tables(spark, tables_dir))).select(
+        F.col("origin").isNull().alias("starts"), F.col("origin.source").alias("from"),
+        F.col("target").isNull().alias("buys"), F.col("target.source").alias("to"), "moves")
+    return moves.groupBy().applyInPandas(_removal_effects, "source string, clicks long, removal_effect double, credited_purchases double")
 
 
 def failed_payment_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
