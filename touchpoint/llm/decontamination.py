@@ -3,7 +3,8 @@
 Texts and benchmark items are compared word by word. An item's phrases are all its runs of
 PHRASE_WORDS words. The corpus is indexed where it lies, in shards of about SHARD_BYTES, over the
 words that any phrase uses; stretches of other words, which no phrase can span, shrink to a
-separator. Nothing but the phrases moves between machines, in blocks of bounded size.
+separator. Nothing but the phrases moves between machines, in blocks of bounded size, of which one at
+a time is in the driver.
 """
 
 from __future__ import annotations
@@ -16,20 +17,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchpoint.session import stored
 from touchpoint.llm.fm_index import SEPARATOR, FMIndex
 from touchpoint.llm.spans import without_spans
 from touchpoint.llm.wordhash import ALPHANUMERIC, Words, buffer_of, slices, words_of
 
 PHRASE_WORDS = 10
 SHARD_BYTES = 4 << 20
-#: Text of the benchmark items that are searched at once, and so are sent to every machine together.
-BLOCK_BYTES = 32 << 20
+#: Text of the benchmark items that are searched at once, and so are sent to every machine together. Their
+#: phrases take about ten times as much.
+BLOCK_BYTES = 8 << 20
 
 _FOUND = "n_words long, n_hit long, item_ids array<string>, hit_spans array<struct<start:int,end:int>>"
 
 
 class Phrases(NamedTuple):
-    """words: hashes of all words, sorted; symbols: a row for each phrase, numbers in `words` from 1.
+    """words: hashes of all words, sorted, at least one; symbols: a row for each phrase, numbers in `words` from 1.
 
     items holds the items of phrase p at items_from[p] to items_from[p + 1].
     """
@@ -51,26 +54,27 @@ def _phrases(texts: pa.Array, ids: list[str]) -> Phrases:
     starts = np.flatnonzero((left >= PHRASE_WORDS) | (left == counts[item]))
     lengths = np.minimum(left[starts], PHRASE_WORDS)
     column = np.arange(PHRASE_WORDS)
-    rows = np.where(column < lengths[:, None], np.append(numbers + 1, 0)[np.minimum(starts[:, None] + column, len(numbers))], 0)
+    rows = np.where(column < lengths[:, None], np.append(numbers + 1, 0).astype(np.int32)[np.minimum(starts[:, None] + column, len(numbers))], np.int32(0))
     symbols, which = np.unique(rows, axis=0, return_inverse=True)
     pairs = np.unique(np.stack([which.ravel(), item[starts]], axis=1), axis=0) if len(starts) else np.zeros((0, 2), int)
     return Phrases(
-        words, symbols, (symbols > 0).sum(axis=1), np.array(ids, object)[pairs[:, 1]],
+        words if len(words) else np.zeros(1, np.uint64), symbols, (symbols > 0).sum(axis=1), np.array(ids, object)[pairs[:, 1]],
         np.searchsorted(pairs[:, 0], np.arange(len(symbols) + 1)),
     )
 
 
-def phrase_blocks(benchmark: DataFrame) -> list[Phrases]:
-    """The phrases of `benchmark` (item_id, text), in blocks of about BLOCK_BYTES of text.
+def phrase_blocks(benchmark: DataFrame) -> Iterator[Phrases]:
+    """The phrases of `benchmark` (item_id, text), in blocks of about BLOCK_BYTES of text, each fetched when its turn comes.
 
-    Items without id or words have none; rows of one item_id add up.
+    Items without id or words have none; rows of one item_id add up. There is always a first block.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // BLOCK_BYTES)
-    of_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks)))
-    parts = (items.where(of_block == k).toArrow().combine_chunks() for k in range(blocks))
-    return [_phrases(pa.chunked_array(p["text"].chunks, pa.string()).combine_chunks(), p["item_id"].to_pylist()) for p in parts]
+    blocks = max(1, -(-size // BLOCK_BYTES))
+    of_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    for k in range(blocks):
+        part = items.where(of_block == k).toArrow()
+        yield _phrases(pa.concat_arrays([pa.array([], pa.string()), *part["text"].chunks]), part["item_id"].to_pylist())
 
 
 def _occurrences(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
@@ -137,9 +141,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     added = [f.split()[0] for f in _FOUND.split(", ")]
     kept = [c for c in docs.columns if c not in added]
     rows = docs.select(*kept, *(F.lit(None).cast(f.split()[1]).alias(f.split()[0]) for f in _FOUND.split(", ")))
-    nothing = Phrases(np.ones(1, np.uint64), np.zeros((0, PHRASE_WORDS), int), np.zeros(0, int), np.zeros(0, object), np.zeros(1, int))
-    for block in phrase_blocks(benchmark) or [nothing]:
+    sent = None
+    for block in phrase_blocks(benchmark):
+        if sent:
+            # so that no task holds the phrases of several blocks
+            rows = stored(rows, "benchmark-hits")
+            sent.unpersist()
         sent = docs.sparkSession.sparkContext.broadcast(block)
+        del block
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in batches:
