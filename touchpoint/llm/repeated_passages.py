@@ -2,7 +2,9 @@
 
 A passage counts from LEAST bytes on. Every stretch of LEAST bytes is filed under the least hash of
 its ANCHOR_BYTES-byte substrings, so equal stretches meet, wherever they come from. Neighbouring
-stretches with one anchor form a piece. Only pieces whose anchor occurs in several documents go on;
+stretches with one anchor form a piece. Substrings that a sample shows to be frequent are only chosen
+where a stretch has no others, so what differs around a passage that many documents have is spread over
+many anchors; that frequent anchors occur in several documents is known, so these never need to meet. Only pieces whose anchor occurs in several documents go on;
 equal pieces become one, with the least document that holds them; if no other piece has a stretch of
 it, that document is the first to hold all of it. All other pieces of a shard get a suffix array, in
 which the suffixes that share LEAST bytes stand together; the least document among them is the first
@@ -28,20 +30,52 @@ ANCHOR_BYTES = 24
 #: Text for each shard of anchors and of pieces.
 SHARD_BYTES = 8 << 20
 
+#: Texts of about SAMPLE_BYTES are looked through for frequent substrings: those in FREQUENT of them or more.
+#: This decides where work is done, not what is found.
+SAMPLE_BYTES = 4 << 20
+FREQUENT = 16
+
 _SLICE = 1 << 20
 _PLACE_BITS = np.uint64(28)
 _ANCHORS = "shard long, doc array<long>, start array<int>, size array<int>, anchor array<long>"
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _frequent(docs: DataFrame, size: int) -> np.ndarray:
+    """Hashes of the frequent ANCHOR_BYTES-byte substrings of `docs` (text_key, text) with `size` bytes, in order."""
+    share = F.pmod(F.hash("text_key"), F.lit(1 + size // SAMPLE_BYTES)) == 0
+    sample = docs.where(share & F.octet_length("text").between(LEAST, _SLICE)).dropDuplicates(["text_key"]).select("text").toArrow()
+    seen = [np.zeros(0, np.uint64)]
+    for batch in sample.to_batches():
+        for text in batch.column("text"):
+            data = np.frombuffer(text.as_py().encode(), np.uint8)
+            start = np.arange(len(data) - ANCHOR_BYTES + 1)
+            seen.append(np.unique(stretch_hashes(data, start, start + ANCHOR_BYTES)))
+    hashes, texts = np.unique(np.concatenate(seen), return_counts=True)
+    return hashes[texts >= FREQUENT]
+
+
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes are among `known`, which is in order. Most are ruled out by their last 20 bits."""
+    last = np.uint64((1 << 20) - 1)
+    table = np.zeros(1 << 20, bool)
+    table[known & last] = True
+    found = table[hashes & last]
+    at = np.flatnonzero(found)
+    if len(at):
+        found[at] = known[np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)] == hashes[at]
+    return found
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the pieces of all texts in a buffer, and the hashes of their anchors."""
     if len(data) < LEAST:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     start = np.arange(len(data) - ANCHOR_BYTES + 1)
     hashes = stretch_hashes(data, start, start + ANCHOR_BYTES)
-    # the hash's upper bits decide, then the place; its bits wrap only within texts of over 256 MB
+    # whether it is frequent decides, then the hash's upper bits, then the place; its bits wrap only within texts of over 256 MB
     below = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
-    least, width = (hashes & ~below) | (start.astype(np.uint64) & below), 1
+    rank = (hashes >> np.uint64(1)) | (_among(hashes, frequent).astype(np.uint64) << np.uint64(63))
+    least, width = (rank & ~below) | (start.astype(np.uint64) & below), 1
     while width < LEAST - ANCHOR_BYTES + 1:
         step = min(width, LEAST - ANCHOR_BYTES + 1 - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
@@ -54,14 +88,17 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return inside[first], inside[last] + LEAST, hashes[anchor[first]]
 
 
-def _anchored(shards: int):
+def _anchored(shards: int, frequent: np.ndarray):
+    """Pieces by the shard of their anchor; those with frequent anchors go to further shards, dealt by where they come from."""
+
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", _SLICE):
                 data, offsets = buffer_of(part.column("text"))
-                start, end, anchor = _pieces(data, offsets)
+                start, end, anchor = _pieces(data, offsets, frequent)
                 row = np.searchsorted(offsets, start, side="right") - 1
                 shard = (anchor % np.uint64(shards)).astype(np.int64)
+                shard[_among(anchor, frequent)] = shards + hash(part.column("doc")[0].as_py()) % shards
                 order = np.argsort(shard, kind="stable")
                 found, first = np.unique(shard[order], return_index=True)
                 ends = np.append(first, len(order)).astype(np.int32)
@@ -73,9 +110,11 @@ def _anchored(shards: int):
     return anchored
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Of a shard of anchors, those that several documents have."""
+def _shared(shard: tuple[pa.Scalar], table: pa.Table, shards: int) -> pa.Table:
+    """Of a shard of anchors, those that several documents have; in the further shards all do."""
     flat = {name: np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]) for name in ("doc", "start", "size", "anchor")}
+    if shard[0].as_py() >= shards:
+        return pa.table(flat)
     order = np.argsort(flat["anchor"], kind="stable")
     doc, anchor = flat["doc"][order], flat["anchor"][order]
     first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
@@ -184,9 +223,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     copies = _keyed(docs).where(F.octet_length("text") >= LEAST)
     firsts = copies.join(first_copies(docs), ["text_key", "doc"], "left_semi").select("doc", "text_key", "text")
 
-    anchors = firsts.select("doc", "text").mapInArrow(_anchored(shards), _ANCHORS)
+    anchors = firsts.select("doc", "text").mapInArrow(_anchored(shards, _frequent(copies, size)), _ANCHORS)
+
+    def several(shard: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        return _shared(shard, table, shards)
+
     shared = stored(
-        anchors.groupBy("shard").applyInArrow(_shared, "doc long, start int, size int, anchor long"), "shared-anchors"
+        anchors.groupBy("shard").applyInArrow(several, "doc long, start int, size int, anchor long"), "shared-anchors"
     )
     piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size"))
     pieces = stored(
