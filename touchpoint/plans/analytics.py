@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
+from touchpoint.operators.interval import earliest_within
 from touchpoint.operators.touches import CHECKOUT, OPENS, so_far, touch_events
-from touchpoint.plans.attribution import (LOOKBACK, SHORT_LOOKBACK, attributed_per_checkout, credit_first_click,
-                                          enriched_checkouts, inputs_for, project_attribution)
+from touchpoint.plans.attribution import (CLICK_FIELDS, LOOKBACK, SHORT_LOOKBACK, attributed_per_checkout, click_candidates,
+                                          credit_first_click, enriched_checkouts, inputs_for, project_attribution)
 from touchpoint.session import stored
 from touchpoint.sources.tables import Tables
 
@@ -101,22 +102,22 @@ def _credited_by_source(df: DataFrame, name: str) -> DataFrame:
     return df.filter(F.col("click_timestamp").isNotNull()).groupBy("source").agg(F.count("*").alias(name))
 
 
-def _outer_by_source(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    """Full outer join on a possibly-null source; missing counts become 0."""
-    l = left.withColumnRenamed("source", "_ls")
-    r = right.withColumnRenamed("source", "_rs")
-    joined = l.join(r, l["_ls"].eqNullSafe(r["_rs"]), "full")
-    return joined.select(F.coalesce("_ls", "_rs").alias("source"),
-                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
-
-
 def lookback_comparison_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Checkouts credited per source under the one-hour and the fifteen-second lookbacks."""
+    """Checkouts credited per source under the one-hour and the fifteen-second lookbacks.
+
+    Each checkout looks for its earliest click from both instants on, in one pass over the clicks.
+    """
     t = Tables(spark, tables_dir)
-    hour = _credited_by_source(attributed_per_checkout(t, LOOKBACK, _CREDIT), "credited_1h")
-    short = _credited_by_source(attributed_per_checkout(t, SHORT_LOOKBACK, _CREDIT), "credited_15s")
-    out = _outer_by_source(hour, short, ["credited_1h", "credited_15s"])
-    return out.filter(F.col("source").isNotNull())
+    enriched = enriched_checkouts(t.checkouts, t.users, t.products, columns=inputs_for(("source",)))
+    since = F.array(*(F.struct(F.lit(name).alias("lookback"), (F.col("checkout_timestamp") - F.expr(f"INTERVAL {span}")).alias("since"))
+                      for name, span in (("1h", LOOKBACK), ("15s", SHORT_LOOKBACK))))
+    found = earliest_within(
+        enriched.select("user_id", "checkout_timestamp", F.inline(since)), click_candidates(t.ad_clicks),
+        probe_key="user_id", probe_time=F.col("since"), target_key="user_id", target_time="click_timestamp",
+        span=LOOKBACK, target_fields=CLICK_FIELDS, match_col="click")
+    credited = found.filter("click.click_timestamp <= checkout_timestamp AND click.source IS NOT NULL")
+    return credited.groupBy(F.col("click.source").alias("source")).agg(
+        *(F.count_if(F.col("lookback") == name).alias(f"credited_{name}") for name in ("1h", "15s")))
 
 
 def scope_comparison_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
