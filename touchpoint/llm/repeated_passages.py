@@ -37,7 +37,8 @@ FREQUENT = 16
 
 _SLICE = 1 << 20
 _PLACE_BITS = np.uint64(28)
-_ANCHORS = "shard long, doc array<long>, start array<int>, size array<int>, anchor array<long>"
+#: Pieces with one anchor have less than 2 * LEAST bytes, so a short holds their size.
+_ANCHORS = "shard long, doc array<long>, start array<int>, size array<short>, anchor array<long>"
 
 
 def _frequent(docs: DataFrame, size: int) -> np.ndarray:
@@ -103,7 +104,7 @@ def _anchored(shards: int, frequent: np.ndarray):
                 found, first = np.unique(shard[order], return_index=True)
                 ends = np.append(first, len(order)).astype(np.int32)
                 doc = part.column("doc").to_numpy()
-                columns = (doc[row], (start - offsets[row]).astype(np.int32), (end - start).astype(np.int32), anchor.view(np.int64))
+                columns = (doc[row], (start - offsets[row]).astype(np.int32), (end - start).astype(np.int16), anchor.view(np.int64))
                 lists = [pa.ListArray.from_arrays(ends, column[order]) for column in columns]
                 yield pa.RecordBatch.from_arrays([pa.array(found), *lists], ["shard", "doc", "start", "size", "anchor"])
 
@@ -229,16 +230,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         return _shared(shard, table, shards)
 
     shared = stored(
-        anchors.groupBy("shard").applyInArrow(several, "doc long, start int, size int, anchor long"), "shared-anchors"
+        anchors.groupBy("shard").applyInArrow(several, "doc long, start int, size short, anchor long"), "shared-anchors"
     )
     piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size"))
+    key = F.xxhash64("anchor", "piece").alias("key")
     pieces = stored(
         shared.join(copies, "doc")
         .select("doc", "text_key", "start", "anchor", piece.alias("piece"))
-        .withColumn("key", F.xxhash64("anchor", "piece")),
+        .select("*", key),
         "pieces",
     )
-    different = pieces.groupBy("key", "anchor", "piece").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
+    # the key follows from the piece, so it is made again instead of sent along
+    different = pieces.groupBy("anchor", "piece").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).select("*", key)
     holders = stored(
         different.withColumn("shard", F.pmod("anchor", F.lit(shards)))
         .groupBy("shard")
@@ -249,10 +252,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         pieces.select("doc", "text_key", "start", "key")
         .join(holders, "key")
         .where("holder < doc")
-        .groupBy("doc", "text_key")
+        # in the order of the keys by which `firsts` is dealt, so that the join below moves neither side again
+        .groupBy("text_key", "doc")
         .agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))).alias("found"))
     )
-    return firsts.join(found, ["doc", "text_key"]).mapInArrow(
+    return firsts.join(found, ["text_key", "doc"]).mapInArrow(
         _cut, "doc long, text_key long, kept binary, spans array<struct<start:int,end:int>>"
     )
 
