@@ -35,24 +35,27 @@ def attribution_changes(checkouts: DataFrame, clicks: DataFrame, users: DataFram
     own = stretch("click_timestamp")
     hours = arrived.select("user_id", F.explode(F.array(own, own + 1)).alias("stretch"), "arrived").distinct()
     keys = enriched.select("checkout_id", "user_id", "checkout_timestamp", "since")
-    probes = keys.withColumn("stretch", stretch("checkout_timestamp")).join(hours, ["user_id", "stretch"])
-    user_hour = F.struct("user_id", "arrived")
+    probes = keys.withColumn("stretch", stretch("checkout_timestamp")).join(hours, ["user_id", "stretch"]).select(
+        "checkout_id", "checkout_timestamp", F.greatest("since", "arrived").alias("arrival_hour"), F.struct("user_id", "arrived").alias("user_hour"))
     found = earliest_within(
-        probes.withColumn("user_hour", user_hour), arrived.withColumn("user_hour", user_hour),
+        probes, arrived.withColumn("user_hour", F.struct("user_id", "arrived")),
         probe_key="user_hour", probe_time=F.col("checkout_timestamp") - F.expr(f"INTERVAL {lookback}"),
         target_key="user_hour", target_time="click_timestamp", span=lookback, target_fields=CLICK_FIELDS, match_col="click")
 
-    steps = (found.filter(F.col("click").isNotNull()).select("checkout_id", F.greatest("since", "arrived").alias("arrival_hour"), "click")
-             .unionByName(keys.select("checkout_id", F.col("since").alias("arrival_hour")), allowMissingColumns=True)
-             .groupBy("checkout_id", "arrival_hour").agg(F.min("click").alias("click")))
+    # What no click changes enters with the checkout, and its later versions take it over.
+    fixed = [c for c in ATTRIBUTION_COLUMNS if c not in ("checkout_id", "source", "click_timestamp")]
+    entered = project_attribution(enriched, extra=("since",), columns=("checkout_id", *fixed)).select(
+        "checkout_id", F.col("since").alias("arrival_hour"), F.struct(*fixed).alias("fixed"))
+    steps = (found.filter(F.col("click").isNotNull()).select("checkout_id", "arrival_hour", "click")
+             .unionByName(entered, allowMissingColumns=True).filter(F.col("checkout_id").isNotNull()))
+    # Steps of one hour all see the earliest click of that hour, so only the first of them can be a change.
     in_order = Window.partitionBy("checkout_id").orderBy("arrival_hour")
-    versions = steps.withColumn("click", F.min("click").over(in_order)).select(
-        "checkout_id", "arrival_hour", F.struct("click.source", "click.click_timestamp").alias("credit"))
+    versions = steps.withColumns({"click": F.min("click").over(in_order), "fixed": F.first("fixed", ignorenulls=True).over(in_order)}).select(
+        "checkout_id", "arrival_hour", "fixed", F.struct("click.source", "click.click_timestamp").alias("credit"))
     before = F.lag("credit").over(in_order)
     change = F.when(F.row_number().over(in_order) == 1, "insert").when(~F.col("credit").eqNullSafe(before), "replace")
     changes = versions.withColumn("change", change).filter(F.col("change").isNotNull())
-    rows = enriched.join(changes, "checkout_id").select("*", "credit.*")
-    return project_attribution(rows, extra=("arrival_hour", "change")).select("arrival_hour", "change", *ATTRIBUTION_COLUMNS)
+    return changes.select("*", "fixed.*", "credit.*").select("arrival_hour", "change", *ATTRIBUTION_COLUMNS)
 
 
 def attribution_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
